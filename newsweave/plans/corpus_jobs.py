@@ -10,10 +10,10 @@ from newsweave.operators.corpus import (ARTICLE_COLUMNS, box_summary, filter_max
                                         with_content, top_words)
 from newsweave.operators.feed import seeded_positions, validate_feed
 from newsweave.operators.messages import decode_records, dedupe_records
-from newsweave.operators.normalize import WordLists, kept_tokens, normalize
+from newsweave.operators.normalize import WordLists, normalize
 from newsweave.operators.sampling import holdout_quotas
 from newsweave.session import job_folder, spread
-from newsweave.sources.tables import table, unnamed_columns, write_csv
+from newsweave.sources.tables import table, write_csv
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,5 +211,3 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
                                                     F.col("qs").alias("value"))).alias("z")) \
         .select("label", F.col("z.p").alias("p"), F.col("z.value").cast("long").alias("value"))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["kept_tokens", "unnamed_columns"]

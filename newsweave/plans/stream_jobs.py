@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsweave.operators.features import checked_broadcast, term_counts
+from newsweave.operators.features import term_counts
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, normalize
 from newsweave.plans.model_jobs import load_bundle, save_bundle
 from newsweave.session import job_folder, spread
 from newsweave.sources.tables import table
-from newsweave.streaming.scoring import (daily_volume_stream, hourly_metrics, read_landed_stream, read_store,
+from newsweave.streaming.scoring import (daily_volume_stream, hourly_metrics, read_table_stream, read_store,
                                          run_complete_aggregate, run_scoring_stream, running_totals_stream)
 
 
@@ -25,7 +25,7 @@ def score_landed_messages(spark: SparkSession, data_dir: str, folder: str | None
     save_bundle(table(spark, data_dir, "vectorizer_terms"), table(spark, data_dir, "classifier_weights"), bundle)
     vocab, weights = load_bundle(spark, bundle)
     lists = WordLists.load(spark, data_dir)
-    source = read_landed_stream(spark, os.path.join(data_dir, "news_messages.parquet"))
+    source = read_table_stream(spark, data_dir, "news_messages")
     q = run_scoring_stream(spark, source, lists, vocab, weights, os.path.join(folder, "store"),
                            os.path.join(folder, "evaluations"), os.path.join(folder, "checkpoint"))
     q.awaitTermination()
@@ -71,9 +71,7 @@ def preview_scored_messages(spark: SparkSession, data_dir: str, n_records: int =
 def live_model_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-model totals of stored predictions, maintained by a restartable stream."""
     folder = job_folder(spark, "live_totals")
-    path = os.path.join(data_dir, "prediction_store.parquet")
-    schema = spark.read.parquet(path).schema
-    stream = spark.readStream.schema(schema).parquet(path)
+    stream = read_table_stream(spark, data_dir, "prediction_store")
     q = run_complete_aggregate(running_totals_stream(stream), os.path.join(folder, "totals"),
                                os.path.join(folder, "checkpoint"))
     q.awaitTermination()
@@ -85,7 +83,7 @@ def live_model_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per day of record time, valid and by label, as a streaming count."""
     folder = job_folder(spark, "daily_volume")
-    source = read_landed_stream(spark, os.path.join(data_dir, "news_messages.parquet"))
+    source = read_table_stream(spark, data_dir, "news_messages")
     q = run_complete_aggregate(daily_volume_stream(source), os.path.join(folder, "volume"),
                                os.path.join(folder, "checkpoint"))
     q.awaitTermination()
@@ -107,5 +105,3 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.001)
     return counts.crossJoin(F.broadcast(total)).filter(F.col("est_count") >= F.col("t") * support) \
         .select("term", F.col("est_count").cast("long"))
 
-
-__all__ = ["checked_broadcast"]

@@ -15,8 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweave.functions.text import ratio
-from newsweave.operators.features import checked_broadcast, linear_scores, model_names, scoring_table
+from newsweave.operators.features import linear_scores
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records
 from newsweave.operators.metrics import binary_metrics, outcome_counts
 from newsweave.operators.normalize import WordLists, normalize
@@ -32,13 +31,18 @@ def prediction_id(model: str = "model") -> "F.Column":
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
-def read_landed_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
-    """Landed records (parquet files with the Kafka source's columns) as a stream.
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+    """A stored table (parquet files named ``<name>.parquet`` or a folder of that name)
+    read as a stream, one file per micro-batch.
 
-    With a Kafka connector on the classpath, ``spark.readStream.format("kafka")`` gives
-    the same columns and can be passed to the scoring pipeline instead."""
+    For landed records, ``spark.readStream.format("kafka")`` gives the same columns when
+    a Kafka connector is on the classpath and can be passed to the pipeline instead."""
+    path = os.path.join(folder, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if os.path.isdir(path.replace("file:", "")):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def valid_message_stream(stream: DataFrame) -> DataFrame:
@@ -125,5 +129,3 @@ def run_complete_aggregate(agg: DataFrame, target: str, checkpoint: str):
     return (agg.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-
-__all__ = ["ratio", "checked_broadcast", "model_names", "scoring_table", "os"]
