@@ -35,7 +35,7 @@ def union_corpora(fake: DataFrame, true: DataFrame) -> DataFrame:
 
 def with_content(df: DataFrame, lists: WordLists) -> DataFrame:
     """Add content = N(title) + ' ' + N(text) and its word count."""
-    content = F.concat(normalize(F.col("title"), lists), F.lit(" "), normalize(F.col("text"), lists))
+    content = F.concat(normalize("title", lists), F.lit(" "), normalize("text", lists))
     return df.withColumn("content", content).withColumn("content_words", word_count(F.col("content")))
 
 

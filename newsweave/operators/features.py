@@ -16,13 +16,19 @@ from newsweave.functions.text import document_terms_of
 from newsweave.sources.tables import MAX_RESOURCE_ROWS
 
 
+_SIZES: dict = {}
+
+
 def checked_broadcast(df: DataFrame, what: str, limit: int = MAX_RESOURCE_ROWS) -> DataFrame:
     """Broadcast a model-sized table after proving its row count is within the bound.
 
-    Beyond the bound the table is returned unhinted and Spark plans a shuffle join.
+    Beyond the bound the table is returned unhinted and Spark plans a shuffle join. The
+    count only steers the join strategy, so it is remembered per plan within a session.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _SIZES:
+        _SIZES[key] = df.limit(limit + 1).count()
+    return F.broadcast(df) if _SIZES[key] <= limit else df
 
 
 def term_counts(docs: DataFrame, key: str | list[str], norm_col: str) -> DataFrame:

@@ -12,12 +12,13 @@ every token is handled in the task that read its row, however skewed the data is
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweave.functions.text import model_chars, tokenize
+from newsweave.functions.text import MODEL_DROP_PATTERN, TOKEN_PATTERN
 from newsweave.sources.tables import bounded_rows, table
 
 # Noun suffix rules of the lemmatiser, in the order they are tried: (ending, replacement).
@@ -27,6 +28,9 @@ SUFFIX_RULES = [
 ]
 
 
+_LOADED: dict = {}
+
+
 @dataclass(frozen=True)
 class WordLists:
     """Stop words, base nouns and irregular plural forms (form -> lemmas, in order)."""
@@ -48,73 +52,101 @@ class WordLists:
 
     @staticmethod
     def load(spark: SparkSession, data_dir: str) -> "WordLists":
-        return WordLists.from_frames(table(spark, data_dir, "stop_words"),
-                                     table(spark, data_dir, "noun_lexicon"),
-                                     table(spark, data_dir, "noun_exceptions"))
-
-
-def _in_set(c: Column, words: tuple[str, ...]) -> Column:
+        """The word lists of a data folder, collected once per application and folder
+        version (local files are keyed by their modification times)."""
+        names = ("stop_words", "noun_lexicon", "noun_exceptions")
+        stamp = []
+        for n in names:
+            path = os.path.join(data_dir, f"{n}.parquet").replace("file:", "")
+            stamp.append(os.path.getmtime(path) if os.path.exists(path) else None)
+        key = (spark.sparkContext.applicationId, data_dir, tuple(stamp))
+        if None in stamp or key not in _LOADED:
+            lists = WordLists.from_frames(*(table(spark, data_dir, n) for n in names))
+            if None in stamp:
+                return lists
+            _LOADED[key] = lists
+        return _LOADED[key]
+
+
+def _quote(word: str) -> str:
+    return "'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in_list(var: str, words: tuple[str, ...]) -> str:
+    """SQL membership test; a long literal IN list is planned as a hash-set lookup."""
     if not words:
-        return F.lit(False)
-    return c.isin(list(words))
+        return "false"
+    return f"({var} IN ({', '.join(_quote(w) for w in words)}))"
 
 
-def _rewrites(t: Column) -> Column:
-    """Rewrites of t by every suffix rule it ends with, in rule order."""
-    options = [
-        F.when(t.endswith(old), F.concat(t.substr(F.lit(1), F.length(t) - len(old)), F.lit(new)))
-        for old, new in SUFFIX_RULES
-    ]
-    return F.filter(F.array(*options), lambda x: x.isNotNull())
+def _rewrites_sql(var: str, inner: str) -> str:
+    """Rewrites of a string by every suffix rule it ends with, in rule order."""
+    options = ", ".join(
+        f"CASE WHEN endswith({var}, '{old}') THEN concat(substring({var}, 1, length({var}) - {len(old)}), '{new}') END"
+        for old, new in SUFFIX_RULES)
+    return f"filter(array({options}), {inner} -> {inner} IS NOT NULL)"
 
 
-def _shortest(words: Column) -> Column:
+def _shortest_sql(arr: str) -> str:
     """The shortest string of an array, the earliest on ties; null for []."""
-    return F.aggregate(words, F.lit(None).cast("string"),
-                       lambda acc, x: F.when(acc.isNull() | (F.length(x) < F.length(acc)), x)
-                       .otherwise(acc))
+    return (f"aggregate({arr}, CAST(NULL AS STRING), (acc, y) -> "
+            f"CASE WHEN acc IS NULL OR length(y) < length(acc) THEN y ELSE acc END)")
+
+
+def _lemma_sql(t: str, lists: WordLists) -> str:
+    forms = tuple(f for f, _ in lists.exceptions)
+    is_form = _in_list(t, forms)
+    if forms:
+        pairs = ", ".join(f"{_quote(f)}, array({', '.join(_quote(v) for v in ls)})" for f, ls in lists.exceptions)
+        listed = f"try_element_at(map({pairs}), {t})"
+    else:
+        listed = "CAST(array() AS ARRAY<STRING>)"
+    first = (f"CASE WHEN {is_form} THEN concat(array({t}), {listed}) "
+             f"ELSE concat(array({t}), {_rewrites_sql(t, 'r0')}) END")
+    second = (f"CASE WHEN {is_form} THEN CAST(array() AS ARRAY<STRING>) "
+              f"ELSE flatten(transform({_rewrites_sql(t, 'r1')}, r2 -> {_rewrites_sql('r2', 'r3')})) END")
+    found = (f"coalesce({_shortest_sql(f'filter({first}, c1 -> {_in_list("c1", lists.lexicon)})')}, "
+             f"{_shortest_sql(f'filter({second}, c2 -> {_in_list("c2", lists.lexicon)})')}, {t})")
+    # Tokens with no applicable rule and no exception entry are their own lemma.
+    return f"CASE WHEN endswith({t}, 's') OR endswith({t}, 'men') OR {is_form} THEN {found} ELSE {t} END"
 
 
-def lemma_of(t: Column, lists: WordLists) -> Column:
-    """Noun lemma of one token.
+def _kept_sql(src: str, lists: WordLists) -> str:
+    chars = f"regexp_replace(lower(coalesce({src}, '')), r'{MODEL_DROP_PATTERN}', '')"
+    tokens = f"regexp_extract_all({chars}, r'{TOKEN_PATTERN}', 0)"
+    if not lists.stop_words:
+        return tokens
+    return f"filter({tokens}, s -> NOT {_in_list('s', lists.stop_words)})"
+
+
+def _column_sql(col: str) -> str:
+    return "`" + col.replace("`", "``") + "`"
+
+
+def lemma_of(col: str, lists: WordLists) -> Column:
+    """Noun lemma of a token column.
 
     Candidates are the token, then its listed lemmas if it is an exception form,
     otherwise its suffix rewrites. The shortest candidate in the lexicon wins, the
     earlier on ties. Failing that, the rules are applied once more to the rewrites;
     failing that too, the token is its own lemma.
+
+    The expression is generated as SQL text so that the word lists reach the JVM in one
+    call rather than one call per literal.
     """
-    forms = tuple(f for f, _ in lists.exceptions)
-    is_form = _in_set(t, forms)
-    if forms:
-        lemma_map = F.create_map(*[x for f, ls in lists.exceptions
-                                   for x in (F.lit(f), F.array(*[F.lit(v) for v in ls]))])
-        listed = F.element_at(lemma_map, t)
-    else:
-        listed = F.array().cast("array<string>")
-    first = F.when(is_form, F.concat(F.array(t), listed)).otherwise(F.concat(F.array(t), _rewrites(t)))
-    second = F.when(is_form, F.array().cast("array<string>")).otherwise(
-        F.flatten(F.transform(_rewrites(t), _rewrites)))
-    found = F.coalesce(
-        _shortest(F.filter(first, lambda x: _in_set(x, lists.lexicon))),
-        _shortest(F.filter(second, lambda x: _in_set(x, lists.lexicon))),
-        t,
-    )
-    # Tokens with no applicable rule and no exception entry are their own lemma.
-    needs_rules = t.endswith("s") | t.endswith("men") | is_form
-    return F.when(needs_rules, found).otherwise(t)
+    return F.expr(f"transform(array({_column_sql(col)}), t -> {_lemma_sql('t', lists)})[0]")
 
 
-def kept_tokens(c: Column, lists: WordLists) -> Column:
+def kept_tokens(col: str, lists: WordLists) -> Column:
     """Tokens of N's character steps with stop words removed (before lemmatising)."""
-    return F.filter(tokenize(model_chars(c)), lambda t: ~_in_set(t, lists.stop_words))
+    return F.expr(_kept_sql(_column_sql(col), lists))
 
 
-def normalize(c: Column, lists: WordLists) -> Column:
-    """N(c) as one expression; never null."""
-    lemmas = F.transform(kept_tokens(c, lists), lambda t: lemma_of(t, lists))
-    return F.array_join(lemmas, " ")
+def normalize(col: str, lists: WordLists) -> Column:
+    """N of a string column, as one expression; never null."""
+    return F.expr(f"array_join(transform({_kept_sql(_column_sql(col), lists)}, t -> {_lemma_sql('t', lists)}), ' ')")
 
 
 def normalize_columns(df: DataFrame, lists: WordLists, columns: dict[str, str]) -> DataFrame:
     """Add N of each source column under a new name: {new_name: source_column}."""
-    return df.withColumns({new: normalize(F.col(src), lists) for new, src in columns.items()})
+    return df.withColumns({new: normalize(src, lists) for new, src in columns.items()})

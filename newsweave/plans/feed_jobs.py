@@ -26,15 +26,15 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _normalized_text(spark: SparkSession, data_dir: str, lists: WordLists | None = None) -> DataFrame:
     lists = lists or WordLists.load(spark, data_dir)
-    return _feed(spark, data_dir).select("row_no", normalize(F.col("text"), lists).alias("norm"))
+    return _feed(spark, data_dir).select("row_no", normalize("text", lists).alias("norm"))
 
 
 def normalize_feed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """N of every feed row's title and text."""
     lists = WordLists.load(spark, data_dir)
     return _feed(spark, data_dir).select(
-        "row_no", normalize(F.col("title"), lists).alias("title_norm"),
-        normalize(F.col("text"), lists).alias("text_norm"))
+        "row_no", normalize("title", lists).alias("title_norm"),
+        normalize("text", lists).alias("text_norm"))
 
 
 def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     Tokens are counted with a partial aggregate, so a very common token is reduced in
     each task before the shuffle; the lemma is computed once per distinct token."""
     lists = WordLists.load(spark, data_dir)
-    tokens = _feed(spark, data_dir).select(F.explode(kept_tokens(F.col("text"), lists)).alias("token"))
+    tokens = _feed(spark, data_dir).select(F.explode(kept_tokens("text", lists)).alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("token", lemma_of(F.col("token"), lists).alias("lemma"), "n")
+    return counts.select("token", lemma_of("token", lists).alias("lemma"), "n")
 
 
 def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and normalised word counts of each feed row and the 850-word keep flag."""
     lists = WordLists.load(spark, data_dir)
-    content = F.concat(normalize(F.col("title"), lists), F.lit(" "), normalize(F.col("text"), lists))
+    content = F.concat(normalize("title", lists), F.lit(" "), normalize("text", lists))
     out = _feed(spark, data_dir).select("row_no", word_count(F.col("text")).alias("raw_words"),
                                         word_count(content).alias("content_words"))
     return out.withColumn("keep", F.col("content_words") < 850)
@@ -90,7 +90,7 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = WordLists.load(spark, data_dir)
     feed = validate_feed(_feed(spark, data_dir)).filter(F.col("accepted"))
     docs = feed.select("row_no", F.col("label_value").alias("label"), "subject",
-                       normalize(F.col("text"), lists).alias("norm"))
+                       normalize("text", lists).alias("norm"))
     scores = linear_scores(docs, ["row_no", "label", "subject"], "norm",
                            table(spark, data_dir, "vectorizer_terms"),
                            table(spark, data_dir, "classifier_weights"))
@@ -131,7 +131,7 @@ def model_disagreements(spark: SparkSession, data_dir: str,
     """How often two saved models disagree on feed rows, by parsed label (null included)."""
     lists = WordLists.load(spark, data_dir)
     feed = validate_feed(_feed(spark, data_dir))
-    docs = feed.select("row_no", "label_value", normalize(F.col("text"), lists).alias("norm"))
+    docs = feed.select("row_no", "label_value", normalize("text", lists).alias("norm"))
     scores = linear_scores(docs, ["row_no", "label_value"], "norm",
                            table(spark, data_dir, "vectorizer_terms"),
                            table(spark, data_dir, "classifier_weights"))

@@ -96,7 +96,7 @@ def _answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     text = trim_unicode(F.col("news_text"))
     return req.select("request_id", text.alias("text"),
                       F.when(F.col("model_choice") == "svm", "svm").otherwise("naive_bayes").alias("chosen")) \
-        .withColumn("norm", normalize(F.col("text"), lists))
+        .withColumn("norm", normalize("text", lists))
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:

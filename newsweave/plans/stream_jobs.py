@@ -99,7 +99,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.001)
     second, tiny aggregate over the per-term counts."""
     lists = WordLists.load(spark, data_dir)
     recs = clean_records(decode_records(dedupe_records(table(spark, data_dir, "news_messages")))).filter("valid")
-    docs = spread(recs, "kafka_offset").select(*RECORD_KEY, normalize(F.col("clean_text"), lists).alias("norm"))
+    docs = spread(recs, "kafka_offset").select(*RECORD_KEY, normalize("clean_text", lists).alias("norm"))
     counts = term_counts(docs, RECORD_KEY, "norm").groupBy("term").agg(F.sum("n").alias("est_count"))
     total = counts.agg(F.sum("est_count").alias("t"))
     return counts.crossJoin(F.broadcast(total)).filter(F.col("est_count") >= F.col("t") * support) \

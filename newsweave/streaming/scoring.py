@@ -53,7 +53,7 @@ def valid_message_stream(stream: DataFrame) -> DataFrame:
 
 def score_batch(batch: DataFrame, lists: WordLists, vocab: DataFrame, weights: DataFrame) -> DataFrame:
     """Prediction rows of one batch of valid records for every model."""
-    recs = batch.dropDuplicates(RECORD_KEY).withColumn("norm", normalize(F.col("clean_text"), lists))
+    recs = batch.dropDuplicates(RECORD_KEY).withColumn("norm", normalize("clean_text", lists))
     scores = linear_scores(recs, RECORD_KEY, "norm", vocab, weights)
     j = scores.join(recs.select(*RECORD_KEY, "kafka_ts", "norm", "label"), RECORD_KEY)
     return j.select(*RECORD_KEY, "kafka_ts", "model", prediction_id().alias("id"),

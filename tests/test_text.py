@@ -23,21 +23,21 @@ def test_normaliser_cases(spark):
     lists = _lists(spark)
     got = _apply(spark, ["The U.S. won't pay $5,000!", "state-of-the-art radar", "Café costs 3€",
                          "cat is on a at dog", "vote vote the vote", "they were there", "2024 !!!", None,
-                         "A B c\u001cd", "VOTE Vote"], lambda c: normalize(c, lists))
+                         "A B c\u001cd", "VOTE Vote"], lambda c: normalize("t", lists))
     assert got == ["us wont pay", "stateoftheart radar", "caf costs", "cat dog", "vote vote vote", "", "", "",
                    "ab c d", "vote vote"]
 
 
 def test_lemmas(spark):
     lists = _lists(spark)
-    got = _apply(spark, ["cities boxes wolves women children glasses news voted"], lambda c: normalize(c, lists))
+    got = _apply(spark, ["cities boxes wolves women children glasses news voted"], lambda c: normalize("t", lists))
     assert got == ["city box wolf woman child glass news voted"]
 
 
 def test_lemma_second_round_and_ties(spark):
     # Made-up lexicon: 'bus' is only reachable by applying the rules twice.
     lists = _lists(spark, stops="", lexicon="bus ba", exceptions=(("geese", "goose"),))
-    got = _apply(spark, ["busses", "geese", "bas"], lambda c: normalize(c, lists))
+    got = _apply(spark, ["busses", "geese", "bas"], lambda c: normalize("t", lists))
     assert got == ["bus", "geese", "ba"]
 
 
