@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweave.functions.text import canonical_subject, ratio, tokenize, model_chars, word_count
-from newsweave.operators.features import (checked_broadcast, known_term_coverage, linear_scores,
+from newsweave.functions.text import canonical_subject, ratio, word_count
+from newsweave.operators.features import (known_term_coverage, linear_scores,
                                           term_counts, tfidf_weights)
 from newsweave.operators.feed import seeded_positions, validate_feed
 from newsweave.operators.metrics import classification_report, confusion_matrix, outcome_counts

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Word lists and model tables are collected into the plan as literals; they are fixed
 # resources, and this bound is the proof of their size.
@@ -54,7 +53,3 @@ def unnamed_columns(df: DataFrame) -> list[str]:
         if "unnamed" in low or (low.startswith("_c") and low[2:].isdigit()):
             out.append(c)
     return out
-
-
-def lit_null_string():
-    return F.lit(None).cast("string")

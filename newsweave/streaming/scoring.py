@@ -20,10 +20,6 @@ from newsweave.operators.messages import RECORD_KEY, clean_records, decode_recor
 from newsweave.operators.metrics import binary_metrics, outcome_counts
 from newsweave.operators.normalize import WordLists, normalize
 
-PREDICTION_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "model", "id", "text_short",
-                      "label", "prediction"]
-
-
 def prediction_id(model: str = "model") -> "F.Column":
     """A UUID-shaped id that depends only on the record key and the model."""
     h = F.md5(F.concat_ws("|", F.col("topic"), F.col("kafka_partition").cast("string"),
@@ -128,4 +124,3 @@ def run_complete_aggregate(agg: DataFrame, target: str, checkpoint: str):
 
     return (agg.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
