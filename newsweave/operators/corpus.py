@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweave.functions.text import word_count
-from newsweave.operators.normalize import WordLists, normalize
+from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.sources.tables import unnamed_columns
 
 MAX_CONTENT_WORDS = 850
@@ -35,8 +35,10 @@ def union_corpora(fake: DataFrame, true: DataFrame) -> DataFrame:
 
 def with_content(df: DataFrame, lists: WordLists) -> DataFrame:
     """Add content = N(title) + ' ' + N(text) and its word count."""
-    content = F.concat(normalize("title", lists), F.lit(" "), normalize("text", lists))
-    return df.withColumn("content", content).withColumn("content_words", word_count(F.col("content")))
+    normed = add_normalized(df, {"_tn": "title", "_xn": "text"}, lists)
+    content = F.concat(F.col("_tn"), F.lit(" "), F.col("_xn"))
+    return normed.withColumn("content", content).drop("_tn", "_xn") \
+        .withColumn("content_words", word_count(F.col("content")))
 
 
 def filter_max_words(df: DataFrame, limit: int = MAX_CONTENT_WORDS) -> DataFrame:

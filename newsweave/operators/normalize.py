@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweave.functions.text import MODEL_DROP_PATTERN, TOKEN_PATTERN
-from newsweave.sources.tables import bounded_rows, table
+from newsweave.sources.tables import MAX_RESOURCE_ROWS, bounded_rows, table
 
 # Noun suffix rules of the lemmatiser, in the order they are tried: (ending, replacement).
 SUFFIX_RULES = [
@@ -38,20 +38,34 @@ class WordLists:
     stop_words: tuple[str, ...]
     lexicon: tuple[str, ...]
     exceptions: tuple[tuple[str, tuple[str, ...]], ...]
+    frames: tuple | None = None
+
+    @property
+    def inline(self) -> bool:
+        """True when the lists were small enough to compile into expressions."""
+        return self.frames is None
 
     @staticmethod
-    def from_frames(stop_words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> "WordLists":
-        stops = tuple(r[0] for r in bounded_rows(stop_words.select("word"), "stop word list"))
-        nouns = tuple(r[0] for r in bounded_rows(lexicon.select("word"), "noun lexicon"))
+    def from_frames(stop_words: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
+                    limit: int = MAX_RESOURCE_ROWS) -> "WordLists":
+        """Collect the lists when each is within `limit` rows; otherwise keep the frames
+        so that normalising runs as joins (see add_normalized)."""
+        try:
+            stops = tuple(r[0] for r in bounded_rows(stop_words.select("word"), "stop word list", limit))
+            nouns = tuple(r[0] for r in bounded_rows(lexicon.select("word"), "noun lexicon", limit))
+            pairs = bounded_rows(exceptions.select("form", "lemma"), "noun exception list", limit)
+        except ValueError:
+            return WordLists((), (), (), (stop_words.select("word"), lexicon.select("word"),
+                                          exceptions.select("form", "lemma")))
         forms: dict[str, list[str]] = {}
-        for form, lemma in bounded_rows(exceptions.select("form", "lemma"), "noun exception list"):
+        for form, lemma in pairs:
             forms.setdefault(form, [])
             if lemma not in forms[form]:
                 forms[form].append(lemma)
         return WordLists(stops, nouns, tuple((f, tuple(ls)) for f, ls in forms.items()))
 
     @staticmethod
-    def load(spark: SparkSession, data_dir: str) -> "WordLists":
+    def load(spark: SparkSession, data_dir: str, limit: int = MAX_RESOURCE_ROWS) -> "WordLists":
         """The word lists of a data folder, collected once per application and folder
         version (local files are keyed by their modification times)."""
         names = ("stop_words", "noun_lexicon", "noun_exceptions")
@@ -59,9 +73,9 @@ class WordLists:
         for n in names:
             path = os.path.join(data_dir, f"{n}.parquet").replace("file:", "")
             stamp.append(os.path.getmtime(path) if os.path.exists(path) else None)
-        key = (spark.sparkContext.applicationId, data_dir, tuple(stamp))
+        key = (spark.sparkContext.applicationId, data_dir, tuple(stamp), limit)
         if None in stamp or key not in _LOADED:
-            lists = WordLists.from_frames(*(table(spark, data_dir, n) for n in names))
+            lists = WordLists.from_frames(*(table(spark, data_dir, n) for n in names), limit=limit)
             if None in stamp:
                 return lists
             _LOADED[key] = lists
@@ -147,6 +161,68 @@ def normalize(col: str, lists: WordLists) -> Column:
     return F.expr(f"array_join(transform({_kept_sql(_column_sql(col), lists)}, t -> {_lemma_sql('t', lists)}), ' ')")
 
 
-def normalize_columns(df: DataFrame, lists: WordLists, columns: dict[str, str]) -> DataFrame:
-    """Add N of each source column under a new name: {new_name: source_column}."""
-    return df.withColumns({new: normalize(src, lists) for new, src in columns.items()})
+def add_normalized(df: DataFrame, columns: dict[str, str], lists: WordLists) -> DataFrame:
+    """Add N of each source column under a new name: {new_name: source_column}.
+
+    Small word lists are compiled into the expression. Lists beyond the size bound are
+    joined instead: each distinct text is tokenised once, stop words are removed with an
+    anti join, lemmas are resolved once per distinct token, and the text is rebuilt in
+    token order and joined back by its hash and value."""
+    if lists.inline:
+        return df.withColumns({new: normalize(src, lists) for new, src in columns.items()})
+    out = df
+    for new, src in columns.items():
+        mapping = _normalize_by_joins(out.select(F.col(src).alias("_src")), lists)
+        keyed = out.withColumn("_h", F.xxhash64(F.col(src)))
+        joined = keyed.join(mapping, (keyed["_h"] == mapping["_mh"]) & (keyed[src] == mapping["_src"]), "left")
+        out = joined.withColumn(new, F.coalesce(F.col("_norm"), F.lit(""))).drop("_h", "_mh", "_src", "_norm")
+    return out
+
+
+def _normalize_by_joins(texts: DataFrame, lists: WordLists) -> DataFrame:
+    """(_mh, _src, _norm) for every distinct non-null text, computed with joins."""
+    stops, lexicon, exceptions = lists.frames
+    distinct = texts.filter(F.col("_src").isNotNull()).distinct()
+    toks = distinct.select("_src", F.posexplode(F.expr(_kept_sql("_src", WordLists((), (), ())))).alias("pos", "token"))
+    toks = toks.join(stops.select(F.col("word").alias("token")), "token", "left_anti")
+    lemmas = _lemmas_by_joins(toks.select("token").distinct(), lexicon, exceptions)
+    toks = toks.join(lemmas, "token", "left").withColumn("lemma", F.coalesce("lemma", "token"))
+    rebuilt = toks.groupBy("_src").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("pos", "lemma"))), lambda x: x["lemma"]), " ").alias("_norm"))
+    return distinct.join(rebuilt, "_src", "left").select(F.xxhash64("_src").alias("_mh"), "_src", "_norm")
+
+
+def _lemmas_by_joins(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """(token, lemma) for distinct tokens: candidates are exploded with their round and
+    order, matched against the lexicon with a join, and the first round with a hit
+    gives the shortest, earliest candidate."""
+    listed = exceptions.groupBy("form").agg(F.array_sort(F.collect_set("lemma")).alias("listed"))
+    t = tokens.join(listed, tokens["token"] == listed["form"], "left")
+    rw = lambda c: F.expr(_rewrites_sql(c, "q"))
+    first = F.when(F.col("listed").isNotNull(), F.concat(F.array("token"), F.col("listed"))) \
+        .otherwise(F.concat(F.array("token"), rw("token")))
+    second = F.when(F.col("listed").isNotNull(), F.array().cast("array<string>")) \
+        .otherwise(F.flatten(F.transform(rw("token"), lambda r: F.filter(F.array(*[
+            F.when(r.endswith(old), F.concat(r.substr(F.lit(1), F.length(r) - len(old)), F.lit(new)))
+            for old, new in SUFFIX_RULES]), lambda x: x.isNotNull()))))
+    cands = t.select("token", F.posexplode(first).alias("i", "cand"), F.lit(1).alias("round")).unionByName(
+        t.select("token", F.posexplode(second).alias("i", "cand"), F.lit(2).alias("round")))
+    hits = cands.join(lexicon.select(F.col("word").alias("cand")), "cand")
+    best = hits.groupBy("token").agg(F.min(F.struct("round", F.length("cand").alias("len"), "i", "cand")).alias("b"))
+    return best.select("token", F.col("b.cand").alias("lemma"))
+
+
+def token_lemma_counts(df: DataFrame, src: str, lists: WordLists) -> DataFrame:
+    """(token, lemma, n): every distinct kept token of a text column, its lemma and its
+    occurrences. Tokens are counted with a partial aggregate, so a very common token is
+    reduced in each task before the shuffle; lemmas are resolved once per distinct token."""
+    if lists.inline:
+        tokens = df.select(F.explode(kept_tokens(src, lists)).alias("token"))
+        counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("token", lemma_of("token", lists).alias("lemma"), "n")
+    stops, lexicon, exceptions = lists.frames
+    tokens = df.select(F.explode(F.expr(_kept_sql(_column_sql(src), WordLists((), (), ())))).alias("token"))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")) \
+        .join(stops.select(F.col("word").alias("token")), "token", "left_anti")
+    lemmas = _lemmas_by_joins(counts.select("token"), lexicon, exceptions)
+    return counts.join(lemmas, "token", "left").select("token", F.coalesce("lemma", "token").alias("lemma"), "n")

@@ -10,7 +10,7 @@ from newsweave.operators.corpus import (ARTICLE_COLUMNS, box_summary, filter_max
                                         with_content, top_words)
 from newsweave.operators.feed import seeded_positions, validate_feed
 from newsweave.operators.messages import decode_records, dedupe_records
-from newsweave.operators.normalize import WordLists, normalize
+from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.operators.sampling import holdout_quotas
 from newsweave.session import job_folder, spread
 from newsweave.sources.tables import table, write_csv
@@ -123,7 +123,7 @@ def subject_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _article_norm_counts(spark: SparkSession, data_dir: str, lists: WordLists) -> DataFrame:
     """(norm_md5, n_fake, n_true) over article rows whose N(text) is not ''."""
     arts = spread(_articles(spark, data_dir).select("label", "text"))
-    normed = arts.select("label", normalize("text", lists).alias("norm")).filter(F.col("norm") != "")
+    normed = add_normalized(arts, {"norm": "text"}, lists).select("label", "norm").filter(F.col("norm") != "")
     return normed.groupBy(F.md5("norm").alias("norm_md5")).agg(
         F.count_if(F.col("label") == 1).alias("n_fake"), F.count_if(F.col("label") == 0).alias("n_true"))
 
@@ -143,8 +143,8 @@ def feed_corpus_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     32-character keys cross the network."""
     lists = WordLists.load(spark, data_dir)
     counts = _article_norm_counts(spark, data_dir, lists)
-    feed = spread(table(spark, data_dir, "news_feed"), "row_no").select(
-        "row_no", normalize("text", lists).alias("norm")).filter(F.col("norm") != "")
+    feed = add_normalized(spread(table(spark, data_dir, "news_feed"), "row_no").select("row_no", "text"),
+                          {"norm": "text"}, lists).select("row_no", "norm").filter(F.col("norm") != "")
     j = feed.select("row_no", F.md5("norm").alias("norm_md5")).join(counts, "norm_md5")
     return j.select("row_no", F.col("n_fake").cast("long"), F.col("n_true").cast("long"))
 
@@ -190,8 +190,8 @@ def approx_distinct_tokens_by_subject(spark: SparkSession, data_dir: str, lg_k:
     counts exact, and lg_k = 14 keeps the relative error near 1% for large ones."""
     lists = WordLists.load(spark, data_dir)
     feed = spread(table(spark, data_dir, "news_feed"), "row_no")
-    rows = feed.select(canonical_subject(F.col("subject")).alias("subject"),
-                       F.split(normalize("text", lists), " ").alias("toks"))
+    rows = add_normalized(feed.select("subject", "text"), {"norm": "text"}, lists).select(
+        canonical_subject(F.col("subject")).alias("subject"), F.split(F.col("norm"), " ").alias("toks"))
     per_row = rows.groupBy("subject").agg(F.count(F.lit(1)).alias("n_rows"))
     toks = rows.select("subject", F.explode("toks").alias("token")).filter(F.col("token") != "")
     sk = toks.groupBy("subject").agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).alias("approx_distinct"))
@@ -204,7 +204,8 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     lists = WordLists.load(spark, data_dir)
     probs = [0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
     feed = validate_feed(spread(table(spark, data_dir, "news_feed"), "row_no"))
-    content = F.concat(normalize("title", lists), F.lit(" "), normalize("text", lists))
+    feed = add_normalized(feed, {"_tn": "title", "_xn": "text"}, lists)
+    content = F.concat(F.col("_tn"), F.lit(" "), F.col("_xn"))
     rows = feed.select(F.col("label_value").alias("label"), word_count(content).alias("w"))
     g = rows.groupBy("label").agg(F.percentile_approx("w", probs, accuracy).alias("qs"))
     return g.select("label", F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"),

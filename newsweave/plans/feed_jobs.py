@@ -15,7 +15,7 @@ from newsweave.operators.features import (known_term_coverage, linear_scores,
                                           term_counts, tfidf_weights)
 from newsweave.operators.feed import seeded_positions, validate_feed
 from newsweave.operators.metrics import classification_report, confusion_matrix, outcome_counts
-from newsweave.operators.normalize import WordLists, kept_tokens, lemma_of, normalize
+from newsweave.operators.normalize import WordLists, add_normalized, token_lemma_counts
 from newsweave.session import job_folder, spread
 from newsweave.sources.tables import table
 
@@ -26,15 +26,16 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _normalized_text(spark: SparkSession, data_dir: str, lists: WordLists | None = None) -> DataFrame:
     lists = lists or WordLists.load(spark, data_dir)
-    return _feed(spark, data_dir).select("row_no", normalize("text", lists).alias("norm"))
+    return add_normalized(_feed(spark, data_dir).select("row_no", "text"), {"norm": "text"}, lists) \
+        .select("row_no", "norm")
 
 
 def normalize_feed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """N of every feed row's title and text."""
     lists = WordLists.load(spark, data_dir)
-    return _feed(spark, data_dir).select(
-        "row_no", normalize("title", lists).alias("title_norm"),
-        normalize("text", lists).alias("text_norm"))
+    feed = _feed(spark, data_dir).select("row_no", "title", "text")
+    return add_normalized(feed, {"title_norm": "title", "text_norm": "text"}, lists) \
+        .select("row_no", "title_norm", "text_norm")
 
 
 def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +44,7 @@ def token_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     Tokens are counted with a partial aggregate, so a very common token is reduced in
     each task before the shuffle; the lemma is computed once per distinct token."""
     lists = WordLists.load(spark, data_dir)
-    tokens = _feed(spark, data_dir).select(F.explode(kept_tokens("text", lists)).alias("token"))
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("token", lemma_of("token", lists).alias("lemma"), "n")
+    return token_lemma_counts(_feed(spark, data_dir), "text", lists)
 
 
 def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +55,11 @@ def document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and normalised word counts of each feed row and the 850-word keep flag."""
     lists = WordLists.load(spark, data_dir)
-    content = F.concat(normalize("title", lists), F.lit(" "), normalize("text", lists))
-    out = _feed(spark, data_dir).select("row_no", word_count(F.col("text")).alias("raw_words"),
-                                        word_count(content).alias("content_words"))
+    feed = add_normalized(_feed(spark, data_dir).select("row_no", "title", "text"),
+                          {"_tn": "title", "_xn": "text"}, lists)
+    content = F.concat(F.col("_tn"), F.lit(" "), F.col("_xn"))
+    out = feed.select("row_no", word_count(F.col("text")).alias("raw_words"),
+                      word_count(content).alias("content_words"))
     return out.withColumn("keep", F.col("content_words") < 850)
 
 
@@ -89,8 +90,8 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of accepted feed rows with their parsed label and subject."""
     lists = WordLists.load(spark, data_dir)
     feed = validate_feed(_feed(spark, data_dir)).filter(F.col("accepted"))
-    docs = feed.select("row_no", F.col("label_value").alias("label"), "subject",
-                       normalize("text", lists).alias("norm"))
+    docs = add_normalized(feed.select("row_no", F.col("label_value").alias("label"), "subject", "text"),
+                          {"norm": "text"}, lists).drop("text")
     scores = linear_scores(docs, ["row_no", "label", "subject"], "norm",
                            table(spark, data_dir, "vectorizer_terms"),
                            table(spark, data_dir, "classifier_weights"))
@@ -131,7 +132,7 @@ def model_disagreements(spark: SparkSession, data_dir: str,
     """How often two saved models disagree on feed rows, by parsed label (null included)."""
     lists = WordLists.load(spark, data_dir)
     feed = validate_feed(_feed(spark, data_dir))
-    docs = feed.select("row_no", "label_value", normalize("text", lists).alias("norm"))
+    docs = add_normalized(feed.select("row_no", "label_value", "text"), {"norm": "text"}, lists).drop("text")
     scores = linear_scores(docs, ["row_no", "label_value"], "norm",
                            table(spark, data_dir, "vectorizer_terms"),
                            table(spark, data_dir, "classifier_weights"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsweave.functions.text import percent_2dp, trim_unicode
 from newsweave.operators.evaluations import current_evaluations, write_time
 from newsweave.operators.features import linear_scores
-from newsweave.operators.normalize import WordLists, normalize
+from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.session import job_folder, spread
 from newsweave.sources.tables import table
 
@@ -94,9 +94,9 @@ def _answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = WordLists.load(spark, data_dir)
     req = spread(table(spark, data_dir, "predict_requests"), "request_id")
     text = trim_unicode(F.col("news_text"))
-    return req.select("request_id", text.alias("text"),
-                      F.when(F.col("model_choice") == "svm", "svm").otherwise("naive_bayes").alias("chosen")) \
-        .withColumn("norm", normalize("text", lists))
+    picked = req.select("request_id", text.alias("text"),
+                        F.when(F.col("model_choice") == "svm", "svm").otherwise("naive_bayes").alias("chosen"))
+    return add_normalized(picked, {"norm": "text"}, lists)
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:

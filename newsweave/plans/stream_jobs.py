@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsweave.operators.features import term_counts
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records, dedupe_records
-from newsweave.operators.normalize import WordLists, normalize
+from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.plans.model_jobs import load_bundle, save_bundle
 from newsweave.session import job_folder, spread
 from newsweave.sources.tables import table
@@ -99,7 +99,8 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.001)
     second, tiny aggregate over the per-term counts."""
     lists = WordLists.load(spark, data_dir)
     recs = clean_records(decode_records(dedupe_records(table(spark, data_dir, "news_messages")))).filter("valid")
-    docs = spread(recs, "kafka_offset").select(*RECORD_KEY, normalize("clean_text", lists).alias("norm"))
+    docs = add_normalized(spread(recs, "kafka_offset").select(*RECORD_KEY, "clean_text"),
+                          {"norm": "clean_text"}, lists)
     counts = term_counts(docs, RECORD_KEY, "norm").groupBy("term").agg(F.sum("n").alias("est_count"))
     total = counts.agg(F.sum("est_count").alias("t"))
     return counts.crossJoin(F.broadcast(total)).filter(F.col("est_count") >= F.col("t") * support) \

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsweave.operators.features import linear_scores
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records
 from newsweave.operators.metrics import binary_metrics, outcome_counts
-from newsweave.operators.normalize import WordLists, normalize
+from newsweave.operators.normalize import WordLists, add_normalized
 
 def prediction_id(model: str = "model") -> "F.Column":
     """A UUID-shaped id that depends only on the record key and the model."""
@@ -49,7 +49,7 @@ def valid_message_stream(stream: DataFrame) -> DataFrame:
 
 def score_batch(batch: DataFrame, lists: WordLists, vocab: DataFrame, weights: DataFrame) -> DataFrame:
     """Prediction rows of one batch of valid records for every model."""
-    recs = batch.dropDuplicates(RECORD_KEY).withColumn("norm", normalize("clean_text", lists))
+    recs = add_normalized(batch.dropDuplicates(RECORD_KEY), {"norm": "clean_text"}, lists)
     scores = linear_scores(recs, RECORD_KEY, "norm", vocab, weights)
     j = scores.join(recs.select(*RECORD_KEY, "kafka_ts", "norm", "label"), RECORD_KEY)
     return j.select(*RECORD_KEY, "kafka_ts", "model", prediction_id().alias("id"),
