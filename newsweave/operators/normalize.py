@@ -198,7 +198,9 @@ def _lemmas_by_joins(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFram
     gives the shortest, earliest candidate."""
     listed = exceptions.groupBy("form").agg(F.array_sort(F.collect_set("lemma")).alias("listed"))
     t = tokens.join(listed, tokens["token"] == listed["form"], "left")
-    rw = lambda c: F.expr(_rewrites_sql(c, "q"))
+    def rw(c: str) -> Column:
+        return F.expr(_rewrites_sql(c, "q"))
+
     first = F.when(F.col("listed").isNotNull(), F.concat(F.array("token"), F.col("listed"))) \
         .otherwise(F.concat(F.array("token"), rw("token")))
     second = F.when(F.col("listed").isNotNull(), F.array().cast("array<string>")) \

@@ -108,9 +108,18 @@ def running_totals_stream(stream: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("real_true"))
 
 
-def daily_volume_stream(stream: DataFrame) -> DataFrame:
-    """Records per UTC day of record time, valid and by label, each record once."""
-    recs = clean_records(decode_records(stream.dropDuplicates(RECORD_KEY)))
+def daily_volume_stream(stream: DataFrame, dedupe_horizon: str | None = "7 days") -> DataFrame:
+    """Records per UTC day of record time, valid and by label, each record once.
+
+    Copies of a record carry the same record time, so duplicates are dropped within a
+    watermark horizon on kafka_ts; this bounds the dedupe state to that horizon. The
+    day counts themselves are not windowed, so a late record still updates its own day
+    in complete output mode. With dedupe_horizon=None every key is kept in state."""
+    if dedupe_horizon:
+        deduped = stream.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+    else:
+        deduped = stream.dropDuplicates(RECORD_KEY)
+    recs = clean_records(decode_records(deduped))
     return recs.groupBy(F.to_date(F.col("kafka_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if("valid").alias("n_valid"),
         F.count_if(F.col("valid") & (F.col("label") == 1)).alias("n_fake"),

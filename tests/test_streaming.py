@@ -43,3 +43,12 @@ def test_evaluations_written_per_batch(spark, small_dir):
     keys = [(r.batch_id, r.model) for r in ev]
     assert keys and len(keys) == len(set(keys))
     assert all(0.0 <= r.accuracy <= 1.0 for r in ev)
+
+
+def test_daily_volume_counts_each_record_once(spark, small_dir):
+    import duckdb
+
+    got = sorted((str(r.day), r.n_records) for r in stream_jobs.daily_message_volume(spark, small_dir).collect())
+    sql = ("SELECT CAST(kafka_ts AS DATE) AS d, count(*) FROM (SELECT DISTINCT topic, kafka_partition, "
+           f"kafka_offset, kafka_ts FROM read_parquet('{small_dir}/news_messages.parquet')) GROUP BY d")
+    assert got == sorted((str(a), b) for a, b in duckdb.connect().execute(sql).fetchall())
