@@ -49,7 +49,8 @@ def article_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose raw text repeats an earlier row's text (nulls are one value)."""
-    per_text = _articles(spark, data_dir).groupBy("text").agg(F.count(F.lit(1)).alias("c"))
+    # Texts are grouped by their 128-bit digest (null stays one group of its own).
+    per_text = _articles(spark, data_dir).groupBy(F.md5("text").alias("h")).agg(F.count(F.lit(1)).alias("c"))
     g = per_text.agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("distinct"))
     return g.select(F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
                     F.coalesce(F.col("n_rows") - F.col("distinct"), F.lit(0)).cast("long").alias("n_duplicates"))
@@ -116,7 +117,7 @@ def subject_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = WordLists.load(spark, data_dir)
     merged = with_content(spread(_articles(spark, data_dir)), lists)
     return merged.groupBy(canonical_subject(F.col("subject")).alias("subject"), "label").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("text").alias("n_distinct_texts"),
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.md5("text")).alias("n_distinct_texts"),
         F.avg("content_words").alias("avg_content_words"))
 
 

@@ -158,7 +158,8 @@ def feed_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_feed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed texts held by two or more accepted rows, with copies per label."""
     feed = validate_feed(table(spark, data_dir, "news_feed")).filter(F.col("accepted"))
-    g = feed.groupBy(F.md5(F.col("text")).alias("text_md5"), "text").agg(
+    # Grouping by the 128-bit digest keeps whole texts out of the shuffle.
+    g = feed.groupBy(F.md5(F.col("text")).alias("text_md5")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("label_value") == 1).alias("n_fake"),
         F.count_if(F.col("label_value") == 0).alias("n_real"))
