@@ -31,11 +31,27 @@ def checked_broadcast(df: DataFrame, what: str, limit: int = MAX_RESOURCE_ROWS)
     return F.broadcast(df) if _SIZES[key] <= limit else df
 
 
+# Run-length counts of a term array: sort it, keep the positions where a new term
+# starts, and give each start the distance to the next one. Lambdas bind the sorted
+# array and the start positions so each is computed once per row.
+_RUN_LENGTH_SQL = (
+    "CASE WHEN size(_terms) = 0 THEN CAST(array() AS ARRAY<STRUCT<term: STRING, n: BIGINT>>) ELSE "
+    "transform(array(array_sort(_terms)), s -> "
+    "transform(array(filter(sequence(0, size(s) - 1), i -> i = 0 OR s[i - 1] != s[i])), st -> "
+    "transform(sequence(0, size(st) - 1), k -> named_struct('term', s[st[k]], 'n', "
+    "CAST((CASE WHEN k = size(st) - 1 THEN size(s) ELSE st[k + 1] END) - st[k] AS BIGINT))))[0])[0] END"
+)
+
+
 def term_counts(docs: DataFrame, key: str | list[str], norm_col: str) -> DataFrame:
-    """(key..., term, n): occurrences of each distinct term in each document."""
+    """(key..., term, n): occurrences of each distinct term in each document.
+
+    Counting happens inside the row, so no term pair is shuffled: the result keeps the
+    partitioning of the documents and later per-document sums reduce map-side."""
     keys = [key] if isinstance(key, str) else list(key)
-    occ = docs.select(*keys, F.explode(document_terms_of(F.col(norm_col))).alias("term"))
-    return occ.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"))
+    arrays = docs.select(*keys, document_terms_of(F.col(norm_col)).alias("_terms"))
+    return arrays.select(*keys, F.explode(F.expr(_RUN_LENGTH_SQL)).alias("_tc")) \
+        .select(*keys, F.col("_tc.term").alias("term"), F.col("_tc.n").alias("n"))
 
 
 def model_names(weights: DataFrame) -> list[str]:

@@ -67,3 +67,10 @@ def test_tfidf_rows_have_unit_length(spark, small_dir):
     w = feed_jobs.tfidf_feed_features(spark, small_dir)
     sums = w.groupBy("row_no").agg(F.sum(F.col("weight") * F.col("weight")).alias("s")).collect()
     assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+
+
+def test_document_terms_match_python_counts(spark, small_dir):
+    norms = {r.row_no: r.text_norm for r in feed_jobs.normalize_feed_text(spark, small_dir).collect()}
+    got = {(r.row_no, r.term): r.n for r in feed_jobs.document_terms(spark, small_dir).collect()}
+    want = {(k, t): n for k, norm in norms.items() for t, n in Counter(_py_terms(norm)).items()}
+    assert got == want
