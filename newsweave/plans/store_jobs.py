@@ -53,8 +53,9 @@ def upsert_batch_evaluations(spark: SparkSession, data_dir: str, out_dir: str |
     target = out_dir or job_folder(spark, "evaluations")
     (cur.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model").parquet(target))
-    return spark.read.parquet(target).select("batch_id", "model", "timestamp", "accuracy", "precision",
-                                             "recall", "f1_score")
+    # Read back with the written schema so partition values keep their string type.
+    return spark.read.schema(cur.schema).parquet(target).select("batch_id", "model", "timestamp", "accuracy",
+                                                                "precision", "recall", "f1_score")
 
 
 def evaluation_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
