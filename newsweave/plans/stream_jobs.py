@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsweave.operators.features import term_counts
+from newsweave.operators.features import checked_broadcast, term_counts
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.plans.model_jobs import load_bundle, save_bundle
@@ -106,3 +106,37 @@ def approx_top_terms(spark: SparkSession, data_dir: str, support: float = 0.001)
     return counts.crossJoin(F.broadcast(total)).filter(F.col("est_count") >= F.col("t") * support) \
         .select("term", F.col("est_count").cast("long"))
 
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved vectoriser term: the share of clean-corpus articles and the share of
+    valid landed messages that contain it, and their difference.
+
+    A term whose stream share moves far from its training share signals that the
+    vectoriser and classifiers are going stale. Document counts come from in-row term
+    counts and a broadcast join with the vectoriser, reduced by partial aggregates."""
+    from newsweave.functions.text import document_terms_of
+    from newsweave.plans.corpus_jobs import clean_corpus
+
+    lists = WordLists.load(spark, data_dir)
+    vocab = table(spark, data_dir, "vectorizer_terms").select("term")
+    # '' can never be a term (words have two or more characters), so one '' per document
+    # counts the documents in the same aggregate that counts documents per term.
+    marked = checked_broadcast(vocab.unionByName(spark.createDataFrame([("",)], "term string")), "vectoriser")
+    corpus = clean_corpus(spark, data_dir, lists)
+    recs = clean_records(decode_records(dedupe_records(table(spark, data_dir, "news_messages")))).filter("valid")
+    msgs = add_normalized(spread(recs, "kafka_offset").select("clean_text"), {"norm": "clean_text"}, lists)
+
+    def shares(docs: DataFrame, col: str, name: str) -> DataFrame:
+        terms = F.concat(F.array(F.lit("")), F.array_distinct(document_terms_of(F.col(col))))
+        df = docs.select(F.explode(terms).alias("term")).join(marked, "term") \
+            .groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+        n = df.filter(F.col("term") == "").select(F.col("_df").alias("_n"))
+        return df.filter(F.col("term") != "").crossJoin(F.broadcast(n)) \
+            .select("term", (F.col("_df") / F.col("_n")).alias(name))
+
+    c = shares(corpus, "content", "corpus_share")
+    s = shares(msgs, "norm", "stream_share")
+    out = vocab.join(c, "term", "left").join(s, "term", "left").na.fill(0.0, ["corpus_share", "stream_share"])
+    return out.select("term", "corpus_share", "stream_share",
+                      (F.col("stream_share") - F.col("corpus_share")).alias("drift"))

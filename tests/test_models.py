@@ -55,3 +55,17 @@ def test_linear_solvers_reach_stationary_points(spark):
             g[idx] += coef * val
             gb += coef
         assert math.sqrt(float(np.dot(g, g)) + gb * gb) < 1e-5
+
+
+def test_vocabulary_drift_corpus_shares(spark, small_dir):
+    from newsweave.plans import stream_jobs
+
+    corpus = [r.content for r in corpus_jobs.clean_corpus(spark, small_dir).collect()]
+    vocab = [r["term"] for r in pq.read_table(f"{small_dir}/vectorizer_terms.parquet").to_pylist()]
+    doc_sets = [set(_terms(c)) for c in corpus]
+    got = {r.term: r for r in stream_jobs.vocabulary_drift(spark, small_dir).collect()}
+    assert set(got) == set(vocab)
+    for t in vocab[:300]:
+        want = sum(1 for d in doc_sets if t in d) / len(doc_sets)
+        assert abs(got[t].corpus_share - want) < 1e-12
+        assert 0.0 <= got[t].stream_share <= 1.0
