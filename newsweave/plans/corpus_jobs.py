@@ -179,7 +179,7 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str, seed: int = 42,
     """Rows per class and part of the 80/20 split; the marked corpus is written too."""
     marked = split_corpus(clean_corpus(spark, data_dir).select("label", "content"), 0.2, seed)
     target = out_dir or job_folder(spark, "holdout_split")
-    marked.write.mode("overwrite").partitionBy("part").parquet(target)
+    marked.write.mode("errorifexists").partitionBy("part").parquet(target)
     saved = spark.read.parquet(target)
     return saved.groupBy("label", "part").agg(F.count(F.lit(1)).alias("n"))
 

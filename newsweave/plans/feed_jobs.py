@@ -69,7 +69,7 @@ def quarantine_bad_feed_rows(spark: SparkSession, data_dir: str, out_dir: str |
     checked = validate_feed(table(spark, data_dir, "news_feed"))
     target = out_dir or job_folder(spark, "feed_quarantine")
     checked.filter(~F.col("accepted")).select("row_no", "title", "text", "subject", "date", "label", "reason") \
-        .write.mode("overwrite").parquet(target)
+        .write.mode("errorifexists").parquet(target)
     return checked.select("row_no", "accepted", "reason", "label_value")
 
 
@@ -198,7 +198,7 @@ def publish_feed_messages(spark: SparkSession, data_dir: str, seed: int = 42, si
         "row_no", F.floor(F.col("position") / size).cast("long").alias("chunk"),
         F.to_json(F.struct(F.col("text"), F.col("label_value").alias("label"))).alias("value"))
     target = out_dir or job_folder(spark, "feed_messages")
-    msgs.select("chunk", "value").write.mode("overwrite").partitionBy("chunk").text(target + "/messages")
+    msgs.select("chunk", "value").write.mode("errorifexists").partitionBy("chunk").text(target + "/messages")
     skipped = feed.filter(~F.col("accepted")).groupBy().agg(F.count(F.lit(1)).alias("skipped"))
-    skipped.write.mode("overwrite").json(target + "/skipped")
+    skipped.write.mode("errorifexists").json(target + "/skipped")
     return msgs

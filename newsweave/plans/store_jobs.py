@@ -47,12 +47,11 @@ def prediction_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_batch_evaluations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current evaluation table: the latest write of each (batch_id, model).
 
-    It is written as parquet partitioned by model with dynamic partition overwrite, so a
-    rerun replaces the rows of the keys it touches and nothing else."""
+    The merge keeps one row per key, so a repeated key has replaced its older row before
+    the table is written; each run writes a new parquet table partitioned by model."""
     cur = current_evaluations(table(spark, data_dir, "evaluation_writes"))
     target = out_dir or job_folder(spark, "evaluations")
-    (cur.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model").parquet(target))
+    cur.write.mode("errorifexists").partitionBy("model").parquet(target)
     # Read back with the written schema so partition values keep their string type.
     return spark.read.schema(cur.schema).parquet(target).select("batch_id", "model", "timestamp", "accuracy",
                                                                 "precision", "recall", "f1_score")

@@ -13,7 +13,8 @@ from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.plans.model_jobs import load_bundle, save_bundle
 from newsweave.session import job_folder, spread
 from newsweave.sources.tables import table
-from newsweave.streaming.scoring import (daily_volume_stream, hourly_metrics, read_table_stream, read_store,
+from newsweave.streaming.scoring import (daily_volume_stream, hourly_metrics, latest_epoch, path_exists,
+                                         read_table_stream, read_store,
                                          run_complete_aggregate, run_scoring_stream, running_totals_stream)
 
 
@@ -22,7 +23,8 @@ def score_landed_messages(spark: SparkSession, data_dir: str, folder: str | None
     (with store/, evaluations/ and checkpoint/). Models are loaded once from a saved bundle."""
     folder = folder or job_folder(spark, "stream_scoring")
     bundle = os.path.join(folder, "bundle")
-    save_bundle(table(spark, data_dir, "vectorizer_terms"), table(spark, data_dir, "classifier_weights"), bundle)
+    if not path_exists(spark, bundle):
+        save_bundle(table(spark, data_dir, "vectorizer_terms"), table(spark, data_dir, "classifier_weights"), bundle)
     vocab, weights = load_bundle(spark, bundle)
     lists = WordLists.load(spark, data_dir)
     source = read_table_stream(spark, data_dir, "news_messages")
@@ -75,7 +77,7 @@ def live_model_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     q = run_complete_aggregate(running_totals_stream(stream), os.path.join(folder, "totals"),
                                os.path.join(folder, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "totals")).select(
+    return spark.read.parquet(latest_epoch(spark, os.path.join(folder, "totals"))).select(
         "model", *[F.col(c).cast("long").alias(c) for c in
                    ("total", "correct", "fake_predicted", "real_predicted", "fake_true", "real_true")])
 
@@ -87,7 +89,7 @@ def daily_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     q = run_complete_aggregate(daily_volume_stream(source), os.path.join(folder, "volume"),
                                os.path.join(folder, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "volume")).select(
+    return spark.read.parquet(latest_epoch(spark, os.path.join(folder, "volume"))).select(
         "day", *[F.col(c).cast("long").alias(c) for c in ("n_records", "n_valid", "n_fake", "n_real")])
 
 

@@ -39,7 +39,7 @@ def read_feed_tsv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed UTF-8 CSV, quoting as needed and keeping spaces as they are."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

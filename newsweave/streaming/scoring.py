@@ -64,19 +64,23 @@ def run_scoring_stream(spark: SparkSession, source: DataFrame, lists: WordLists,
     weights = weights.cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # A replayed micro-batch whose output was already committed is skipped, so the
+        # sinks are append-only and idempotent.
+        if path_exists(spark, os.path.join(evaluations, f"batch_id={batch_id}")):
+            return
         scored = score_batch(batch, lists, vocab, weights).persist()
         if scored.limit(1).count() == 0:
             scored.unpersist()
             return
-        (scored.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store))
+        if not path_exists(spark, os.path.join(store, f"batch_id={batch_id}")):
+            (scored.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
+             .partitionBy("batch_id").parquet(store))
         metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"])
         stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         (metrics.select(F.lit(batch_id).cast("long").alias("batch_id"), "model", stamp.alias("timestamp"),
                         *[F.format_number(F.col(c), 4).cast("double").alias(c)
                           for c in ("accuracy", "precision", "recall", "f1_score")])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(evaluations))
+         .write.mode("append").partitionBy("batch_id").parquet(evaluations))
         scored.unpersist()
 
     return (valid_message_stream(source).writeStream.foreachBatch(process)
@@ -126,10 +130,29 @@ def daily_volume_stream(stream: DataFrame, dedupe_horizon: str | None = "7 days"
         F.count_if(F.col("valid") & (F.col("label") == 0)).alias("n_real"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def latest_epoch(spark: SparkSession, target: str) -> str:
+    """The newest epoch folder a complete-mode aggregate wrote under target."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(target)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("epoch=")]
+    return os.path.join(target, max(epochs, key=lambda e: int(e.split("=")[1])))
+
+
 def run_complete_aggregate(agg: DataFrame, target: str, checkpoint: str):
-    """Run a streaming aggregate in complete mode; every batch rewrites the result table."""
+    """Run a streaming aggregate in complete mode; every batch writes the whole result
+    table to a new epoch folder, and readers take the newest (see latest_epoch)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        path = os.path.join(target, f"epoch={batch_id}")
+        if not path_exists(batch.sparkSession, path):
+            batch.write.mode("errorifexists").parquet(path)
 
     return (agg.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -1,6 +1,7 @@
 """Corpus and feed-order jobs against plain Python over their own outputs and inputs."""
 
 import math
+import os
 import tempfile
 from collections import Counter
 
@@ -16,7 +17,7 @@ def test_feed_order_and_chunks(spark, mid_dir):
     chunks = sorted((r.chunk, r.n_rows, r.n_complete) for r in feed_jobs.feed_chunks(spark, mid_dir).collect())
     assert [c[0] for c in chunks] == list(range(math.ceil(n / 100)))
     assert all(c[1] == 100 for c in chunks[:-1]) and sum(c[1] for c in chunks) == n
-    accepted = feed_jobs.quarantine_bad_feed_rows(spark, mid_dir, out_dir=tempfile.mkdtemp(prefix="fq-")) \
+    accepted = feed_jobs.quarantine_bad_feed_rows(spark, mid_dir, out_dir=os.path.join(tempfile.mkdtemp(prefix="fq-"), "out")) \
         .filter("accepted").count()
     assert sum(c[2] for c in chunks) == accepted
 
@@ -26,7 +27,7 @@ def test_split_quotas_and_corpus_words(spark, mid_dir):
     n = len(corpus)
     per_class = Counter(r.label for r in corpus)
     parts = {(r.label, r.part): r.n for r in corpus_jobs.stratified_holdout_split(
-        spark, mid_dir, out_dir=tempfile.mkdtemp(prefix="split-")).collect()}
+        spark, mid_dir, out_dir=os.path.join(tempfile.mkdtemp(prefix="split-"), "out")).collect()}
     test_total = sum(v for (_, p), v in parts.items() if p == "test")
     assert test_total == math.ceil(n * 2 / 10)
     for label, count in per_class.items():

@@ -15,7 +15,7 @@ def test_published_messages(spark, mid_dir):
     msgs = feed_jobs.publish_feed_messages(spark, mid_dir, out_dir=out).collect()
     feed = {r["row_no"]: r for r in pq.read_table(f"{mid_dir}/news_feed.parquet").to_pylist()}
     accepted = {r.row_no: r.label_value for r in
-                feed_jobs.quarantine_bad_feed_rows(spark, mid_dir, out_dir=tempfile.mkdtemp()).collect() if r.accepted}
+                feed_jobs.quarantine_bad_feed_rows(spark, mid_dir, out_dir=os.path.join(tempfile.mkdtemp(), "out")).collect() if r.accepted}
     assert {m.row_no for m in msgs} == set(accepted)
     for m in msgs:
         body = json.loads(m.value)
