@@ -112,6 +112,19 @@ def likely(pairs: DataFrame, similarity: float, miss: float) -> DataFrame:
     return pairs.where(survives("sa", "sb")).select("a", "b")
 
 
+def first_reached(links: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric link matrix the first node of its component."""
+    root = np.full(len(links), -1)
+    for i in range(len(links)):
+        if root[i] < 0:
+            reached, root[i] = [i], i
+            while reached:
+                new = np.flatnonzero(links[reached].any(axis=0) & (root < 0))
+                root[new] = i
+                reached = list(new)
+    return root
+
+
 def linked_in(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first one in its component, where sets are linked if
     100 * intersection >= percent * union. All intersections come from one incidence matrix."""
@@ -131,15 +144,7 @@ def linked_in(sets: list[np.ndarray], percent: int) -> np.ndarray:
         common += held_by @ held_by.T
     common = common.astype(np.int64)
     links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    root = np.full(n, -1)
-    for i in range(n):
-        if root[i] < 0:
-            reached, root[i] = [i], i
-            while reached:
-                new = np.flatnonzero(links[reached].any(axis=0) & (root < 0))
-                root[new] = i
-                reached = list(new)
-    return root
+    return first_reached(links)
 
 
 def confirmed_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str, width: int,

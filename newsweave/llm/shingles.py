@@ -77,9 +77,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             if b - a >= width:
                 yield np.unique(joined[a: b - width + 1])
             elif b > a:
-                whole = words[a]
+                whole = words[a: a + 1]
                 for k in range(a + 1, b):
-                    whole = mix(np.asarray(whole * _ODD + words[k]).reshape(1))[0]
-                yield np.array([whole], np.uint64)
+                    whole = mix(whole * _ODD + words[k: k + 1])
+                yield whole
             else:
                 yield np.empty(0, np.uint64)
