@@ -5,7 +5,7 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsweave.llm import bpe, exact, language, mixing, near_dups
@@ -23,24 +23,19 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with the ids in ``kept`` (doc_id, rows). An id that several rows share
-    keeps one of them, the first in order of all columns."""
-    found = docs.join(kept, "doc_id")
-    order = F.struct(*COLUMNS)
-    again = found.where("rows > 1").groupBy("doc_id").agg(F.min(order).alias("row")).select("row.*")
-    return found.where("rows = 1").select(*COLUMNS).unionByName(again.select(*COLUMNS))
+    """The documents whose doc_id is in ``kept``; of rows that share an id, one stays."""
+    alike = Window.partitionBy("doc_id").orderBy(F.xxhash64(*COLUMNS), *COLUMNS)
+    return docs.join(kept, "doc_id", "semi").withColumn("_row", F.row_number().over(alike)).where("_row = 1").select(*COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text; rows without an id go."""
-    kept = exact.exact_duplicates(docs).where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    return one_of_each(docs, kept)
+    return one_of_each(docs, exact.exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    kept = near_dups.near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    return one_of_each(docs, kept)
+    return one_of_each(docs, near_dups.near_duplicates(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

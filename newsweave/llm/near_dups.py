@@ -174,7 +174,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: s
         found = pd.concat(out) if out else pd.DataFrame({"a": [], "b": []})
         return found[found["a"] != found["b"]].astype("int64")
 
-    return dealt.join(texts, "id").groupBy("home", "large", "i", "j").applyInPandas(link, "a long, b long")
+    # A merge join at every size: disk use then doesn't jump once the groups outgrow a broadcast.
+    return texts.join(dealt.hint("merge"), "id").groupBy("home", "large", "i", "j").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
