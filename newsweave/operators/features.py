@@ -9,7 +9,7 @@ network is one small row per document and term pair, or per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweave.functions.text import document_terms_of
@@ -82,9 +82,8 @@ def tfidf_weights(docs: DataFrame, key: str | list[str], norm_col: str, vocab: D
     counts = term_counts(docs, keys, norm_col)
     known = counts.join(checked_broadcast(vocab.select("term", "term_index", "idf"), "vectoriser"), "term")
     raw = known.withColumn("raw", F.col("n") * F.col("idf"))
-    norms = raw.groupBy(*keys).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return (raw.join(norms, keys)
-            .select(*keys, "term", "term_index", (F.col("raw") / F.col("norm")).alias("weight")))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
+    return raw.select(*keys, "term", "term_index", (F.col("raw") / norm).alias("weight"))
 
 
 def linear_scores(docs: DataFrame, key: str | list[str], norm_col: str, vocab: DataFrame,
@@ -99,16 +98,19 @@ def linear_scores(docs: DataFrame, key: str | list[str], norm_col: str, vocab: D
     table = checked_broadcast(scoring_table(vocab, weights, models), "scoring table")
     counts = term_counts(docs, keys, norm_col)
     known = counts.join(table, "term").withColumn("raw", F.col("n") * F.col("idf"))
-    sums = known.groupBy(*keys).agg(
+    # One row of zeros for each document keeps those without a known term. Grouping, unlike
+    # a join on the keys, treats null key values as equal.
+    columns = ["raw", *[f"coef_{i}" for i in range(len(models))]]
+    none = docs.select(*keys, *[F.lit(0.0).alias(c) for c in columns])
+    per_doc = known.select(*keys, *columns).unionByName(none).groupBy(*keys).agg(
         F.sum(F.col("raw") * F.col("raw")).alias("ss"),
         *[F.sum(F.col("raw") * F.col(f"coef_{i}")).alias(f"dot_{i}") for i in range(len(models))],
     )
-    per_doc = docs.select(*keys).join(sums, keys, "left")
     stacked = per_doc.select(
         *keys,
         F.explode(F.array(*[
             F.struct(F.lit(m).alias("model"),
-                     F.coalesce(F.col(f"dot_{i}") / F.sqrt(F.col("ss")), F.lit(0.0)).alias("dot"))
+                     F.coalesce(F.try_divide(F.col(f"dot_{i}"), F.sqrt(F.col("ss"))), F.lit(0.0)).alias("dot"))
             for i, m in enumerate(models)
         ])).alias("s"),
     ).select(*keys, "s.model", "s.dot")

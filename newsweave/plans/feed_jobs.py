@@ -198,7 +198,8 @@ def publish_feed_messages(spark: SparkSession, data_dir: str, seed: int = 42, si
         "row_no", F.floor(F.col("position") / size).cast("long").alias("chunk"),
         F.to_json(F.struct(F.col("text"), F.col("label_value").alias("label"))).alias("value"))
     target = out_dir or job_folder(spark, "feed_messages")
-    msgs.select("chunk", "value").write.mode("errorifexists").partitionBy("chunk").text(target + "/messages")
+    (msgs.repartitionByRange("chunk").sortWithinPartitions("chunk").select("value")
+     .write.mode("errorifexists").text(target + "/messages"))
     skipped = feed.filter(~F.col("accepted")).groupBy().agg(F.count(F.lit(1)).alias("skipped"))
     skipped.write.mode("errorifexists").json(target + "/skipped")
     return msgs

@@ -2,15 +2,15 @@
 
 The scoring stream decodes, cleans and filters records on the stream itself, then
 scores each micro-batch inside foreachBatch with the same DataFrame operators as the
-batch jobs. Both sinks are idempotent: prediction ids are derived from the record key
-and the model, each batch writes its own partitions with overwrite, and the metric
-table is keyed by (batch_id, model). A replayed batch therefore rewrites the same rows,
-and the checkpoint lets a restarted query continue where it stopped.
+batch jobs. Every attempt at a batch writes to its own partition and is published by a
+marker that is written last, so a part-written attempt is never read. Records that the
+store already holds are left out before scoring, whichever run or file brought them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +27,18 @@ def prediction_id(model: str = "model") -> "F.Column":
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stored table (parquet files named ``<name>.parquet`` or a folder of that name)
-    read as a stream, one file per micro-batch.
+    read as a stream, with at most ``max_files`` files in a micro-batch if given.
 
     For landed records, ``spark.readStream.format("kafka")`` gives the same columns when
     a Kafka connector is on the classpath and can be passed to the pipeline instead."""
     path = os.path.join(folder, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path.replace("file:", "")):
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -64,37 +66,55 @@ def run_scoring_stream(spark: SparkSession, source: DataFrame, lists: WordLists,
     weights = weights.cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch whose output was already committed is skipped, so the
-        # sinks are append-only and idempotent.
-        if path_exists(spark, os.path.join(evaluations, f"batch_id={batch_id}")):
-            return
-        scored = score_batch(batch, lists, vocab, weights).persist()
-        if scored.limit(1).count() == 0:
-            scored.unpersist()
-            return
-        if not path_exists(spark, os.path.join(store, f"batch_id={batch_id}")):
-            (scored.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
-             .partitionBy("batch_id").parquet(store))
-        metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"])
-        stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        (metrics.select(F.lit(batch_id).cast("long").alias("batch_id"), "model", stamp.alias("timestamp"),
-                        *[F.format_number(F.col(c), 4).cast("double").alias(c)
-                          for c in ("accuracy", "precision", "recall", "f1_score")])
-         .write.mode("append").partitionBy("batch_id").parquet(evaluations))
+        attempt = uuid.uuid4().hex
+        scored = score_batch(unstored_records(spark, batch, store), lists, vocab, weights).persist()
+        if not scored.isEmpty():
+            mark = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+            scored.withColumns(mark).write.mode("append").partitionBy(*mark).parquet(store)
+            metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"])
+            stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            (metrics.select("model", stamp.alias("timestamp"),
+                            *[F.format_number(F.col(c), 4).cast("double").alias(c)
+                              for c in ("accuracy", "precision", "recall", "f1_score")])
+             .withColumns(mark).write.mode("append").partitionBy(*mark).parquet(evaluations))
+            publish_attempt(spark, store, attempt)
         scored.unpersist()
 
     return (valid_message_stream(source).writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def publish_attempt(spark: SparkSession, store: str, attempt: str) -> None:
+    """Make a fully written attempt visible to readers of the store."""
+    fs, path = _file_system(spark, os.path.join(store, "_published", attempt))
+    fs.mkdirs(path)
+
+
+def published_rows(spark: SparkSession, store: str, folder: str | None = None) -> DataFrame:
+    """Rows of the store, or of another folder of its stream, that published attempts wrote."""
+    fs, path = _file_system(spark, os.path.join(store, "_published"))
+    attempts = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return spark.read.parquet(folder or store).where(F.col("attempt").isin(attempts))
+
+
+def unstored_records(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
+    """The records of a batch that the store doesn't hold. Only the stored offsets within
+    the batch's own range are read."""
+    if not path_exists(spark, store):
+        return batch
+    span = batch.agg(F.min("kafka_offset").alias("least"), F.max("kafka_offset").alias("most")).first()
+    held = published_rows(spark, store).where(F.col("kafka_offset").between(span.least, span.most))
+    return batch.join(held.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """All stored predictions, each id once (a replayed write of the same id is a copy)."""
-    return spark.read.parquet(store).dropDuplicates(["id"])
+    """All published predictions."""
+    return published_rows(spark, store)
 
 
 def hourly_metrics(predictions: DataFrame) -> DataFrame:
     """Metrics per hour of record time and model; late records count in their own hour."""
-    p = predictions.withColumn("hour", F.date_trunc("hour", F.col("kafka_ts")))
+    p = predictions.withColumn("hour", F.timestamp_seconds(F.floor(F.unix_seconds("kafka_ts") / 3600) * 3600))
     m = binary_metrics(outcome_counts(p, ["hour", "model"]), ["hour", "model"])
     return m.select("hour", "model", F.col("n").cast("long").alias("n"), "accuracy", "precision", "recall",
                     "f1_score")
@@ -112,47 +132,51 @@ def running_totals_stream(stream: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("real_true"))
 
 
-def daily_volume_stream(stream: DataFrame, dedupe_horizon: str | None = "7 days") -> DataFrame:
+def daily_volume_stream(stream: DataFrame) -> DataFrame:
     """Records per UTC day of record time, valid and by label, each record once.
 
-    Copies of a record carry the same record time, so duplicates are dropped within a
-    watermark horizon on kafka_ts; this bounds the dedupe state to that horizon. The
-    day counts themselves are not windowed, so a late record still updates its own day
-    in complete output mode. With dedupe_horizon=None every key is kept in state."""
-    if dedupe_horizon:
-        deduped = stream.withWatermark("kafka_ts", dedupe_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
-    else:
-        deduped = stream.dropDuplicates(RECORD_KEY)
+    There is no watermark, so a record counts in its own day however late it comes. The
+    state holds every record key; on a long topic keep it in the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), which spills to disk."""
+    deduped = stream.dropDuplicates(RECORD_KEY)
     recs = clean_records(decode_records(deduped))
-    return recs.groupBy(F.to_date(F.col("kafka_ts")).alias("day")).agg(
+    return recs.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("kafka_ts") / 86400).cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if("valid").alias("n_valid"),
         F.count_if(F.col("valid") & (F.col("label") == 1)).alias("n_fake"),
         F.count_if(F.col("valid") & (F.col("label") == 0)).alias("n_real"))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of a path (local, HDFS or object store) and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Whether a path exists on its file system."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its file system."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def latest_epoch(spark: SparkSession, target: str) -> str:
-    """The newest epoch folder a complete-mode aggregate wrote under target."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(target)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("epoch=")]
-    return os.path.join(target, max(epochs, key=lambda e: int(e.split("=")[1])))
+    """The newest fully written epoch folder of a complete-mode aggregate under target."""
+    fs, p = _file_system(spark, target)
+    epochs = [s.getPath().getName() for s in fs.listStatus(p)
+              if s.getPath().getName().startswith("epoch=") and path_exists(spark, f"{s.getPath()}/_SUCCESS")]
+    return os.path.join(target, max(epochs, key=lambda e: int(e.split("=")[1].split("-")[0])))
 
 
 def run_complete_aggregate(agg: DataFrame, target: str, checkpoint: str):
     """Run a streaming aggregate in complete mode; every batch writes the whole result
     table to a new epoch folder, and readers take the newest (see latest_epoch)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = os.path.join(target, f"epoch={batch_id}")
-        if not path_exists(batch.sparkSession, path):
-            batch.write.mode("errorifexists").parquet(path)
+        batch.write.mode("errorifexists").parquet(os.path.join(target, f"epoch={batch_id}-{uuid.uuid4().hex}"))
 
     return (agg.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -85,3 +85,16 @@ def test_lateness_across_blocks(spark):
         .withColumn("kafka_ts", F.timestamp_seconds("s"))
     got = {r.kafka_offset: r.prior_max_ts for r in lateness(df, block=2).collect()}
     assert got[2].timestamp() == 20 and got[4].timestamp() == 30 and got[0] is None
+
+
+def test_positions_are_exact_for_every_partitioning(spark):
+    df = spark.range(20_000).selectExpr("id as k", "if(id % 3 = 0, null, id % 3) as g")
+    for merge in ("true", "false"):
+        for parts in (4, 16):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+            assert sorted(r.position for r in seeded_positions(df, "k").collect()) == list(range(20_000))
+            grouped = seeded_positions(df, "k", group="g").groupBy("g").agg({"position": "max", "k": "count"}).collect()
+            assert sorted(r["max(position)"] + 1 - r["count(k)"] for r in grouped) == [0, 0, 0]
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -74,3 +74,11 @@ def test_document_terms_match_python_counts(spark, small_dir):
     got = {(r.row_no, r.term): r.n for r in feed_jobs.document_terms(spark, small_dir).collect()}
     want = {(k, t): n for k, norm in norms.items() for t, n in Counter(_py_terms(norm)).items()}
     assert got == want
+
+
+def test_null_keys_score_like_any_other(spark):
+    docs = spark.createDataFrame([(1, None, "alpha beta"), (2, "x", "alpha beta"), (3, None, "")], "k int, subject string, norm string")
+    vocab = spark.createDataFrame([("alpha", 0, 1.0), ("beta", 1, 1.0)], "term string, term_index int, idf double")
+    weights = spark.createDataFrame([("m", "alpha", 2.0, -1.0), ("m", "beta", 1.0, -1.0)], "model string, term string, coef double, intercept double")
+    scores = {r.k: round(r.score, 6) for r in linear_scores(docs, ["k", "subject"], "norm", vocab, weights).collect()}
+    assert scores == {1: round(3 / 2 ** 0.5 - 1, 6), 2: round(3 / 2 ** 0.5 - 1, 6), 3: -1.0}

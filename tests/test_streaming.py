@@ -9,7 +9,7 @@ from newsweave.operators.features import linear_scores
 from newsweave.operators.messages import clean_records, decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, normalize
 from newsweave.plans import stream_jobs
-from newsweave.streaming.scoring import read_store
+from newsweave.streaming.scoring import read_store, read_table_stream, run_scoring_stream
 
 
 def test_stream_equals_batch_and_restart_adds_nothing(spark, small_dir):
@@ -52,3 +52,38 @@ def test_daily_volume_counts_each_record_once(spark, small_dir):
     sql = ("SELECT CAST(kafka_ts AS DATE) AS d, count(*) FROM (SELECT DISTINCT topic, kafka_partition, "
            f"kafka_offset, kafka_ts FROM read_parquet('{small_dir}/news_messages.parquet')) GROUP BY d")
     assert got == sorted((str(a), b) for a, b in duckdb.connect().execute(sql).fetchall())
+
+
+def _landed(spark, small_dir, parts):
+    """The landed records dealt over several files, newest first, beside the other tables."""
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for name in os.listdir(small_dir):
+        if name != "news_messages.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(folder, name))
+    rows = spark.read.parquet(f"{small_dir}/news_messages.parquet").orderBy(F.desc("kafka_ts")).collect()
+    schema = spark.read.parquet(f"{small_dir}/news_messages.parquet").schema
+    for k in range(parts):
+        some = rows[k * len(rows) // parts: (k + 1) * len(rows) // parts]
+        spark.createDataFrame(some, schema).coalesce(1).write.mode("append").parquet(f"{folder}/news_messages.parquet")
+    return folder
+
+
+def test_late_records_count_in_their_own_day(spark, small_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    late = stream_jobs.daily_message_volume(spark, _landed(spark, small_dir, 4)).collect()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(late) == sorted(stream_jobs.daily_message_volume(spark, small_dir).collect())
+
+
+def test_lost_attempts_and_second_checkpoints_neither_lose_nor_repeat(spark, small_dir):
+    folder, twice = tempfile.mkdtemp(prefix="stream-replay-"), _landed(spark, small_dir, 2)
+    stream_jobs.score_landed_messages(spark, small_dir, folder)
+    whole = sorted(r.id for r in read_store(spark, f"{folder}/store").collect())
+    # A part-written attempt: rows without a marker, as a crash leaves them.
+    read_store(spark, f"{folder}/store").drop("batch_id", "attempt").limit(3).write.parquet(f"{folder}/store/batch_id=7/attempt=lost")
+    assert sorted(r.id for r in read_store(spark, f"{folder}/store").collect()) == whole
+    # The same records again, from other files and with a new checkpoint on the same store.
+    vocab, weights = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("vectorizer_terms", "classifier_weights"))
+    run_scoring_stream(spark, read_table_stream(spark, twice, "news_messages", 1), WordLists.load(spark, small_dir), vocab, weights,
+                       f"{folder}/store", f"{folder}/evaluations", f"{folder}/second").awaitTermination()
+    assert sorted(r.id for r in read_store(spark, f"{folder}/store").collect()) == whole
