@@ -7,14 +7,15 @@ a hot partition or a payload resent many times never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from newsweave.functions.text import clean_stream_text
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
-MESSAGE_SCHEMA = StructType([StructField("text", StringType()), StructField("label", IntegerType())])
+MESSAGE_SCHEMA = "text variant, label int"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END = "end of message"
 
 
 def dedupe_records(messages: DataFrame) -> DataFrame:
@@ -27,18 +28,29 @@ def payload_text(value) -> "F.Column":
     return F.make_valid_utf8(value.cast("string"))
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether a string is one JSON object and nothing else.
+
+    The parser stops after the first complete value, so the string is parsed as the first
+    of two array elements: whatever follows the object then breaks or lengthens the array."""
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(f', "{END}"]')), "array<string>", STRICT_JSON)
+    alone = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == END)
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Add is_object, text and label decoded from the JSON payload.
 
-    Field names match exactly; a label that is not a JSON integer (1.0, "1", true) is
-    null, and a value that is not one JSON object gives null text and label."""
+    Field names match exactly. A text that is neither a string nor a number is null, and
+    so is a label that is not a JSON integer (1.0, "1", true). A value that is not one
+    JSON object gives null text and label."""
     body = payload_text(F.col("value"))
-    parsed = F.from_json(body, MESSAGE_SCHEMA)
+    written = F.schema_of_variant(F.col("_m.text")).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL.*)$")
     return records.withColumns({
-        "is_object": F.json_object_keys(body).isNotNull(),
-        "_m": parsed,
+        "is_object": is_json_object(body),
+        "_m": F.from_json(body, MESSAGE_SCHEMA, STRICT_JSON),
     }).withColumns({
-        "text": F.when(F.col("is_object"), F.col("_m.text")),
+        "text": F.when(F.col("is_object") & written, F.col("_m.text").cast("string")),
         "label": F.when(F.col("is_object"), F.col("_m.label")),
     }).drop("_m")
 

@@ -196,7 +196,10 @@ def _lemmas_by_joins(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFram
     """(token, lemma) for distinct tokens: candidates are exploded with their round and
     order, matched against the lexicon with a join, and the first round with a hit
     gives the shortest, earliest candidate."""
-    listed = exceptions.groupBy("form").agg(F.array_sort(F.collect_set("lemma")).alias("listed"))
+    # Lemmas keep their stored order: of two that are equally long, the first one wins.
+    stored = exceptions.withColumn("at", F.monotonically_increasing_id()).groupBy("form", "lemma").agg(F.min("at").alias("at"))
+    listed = stored.groupBy("form").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("at", "lemma"))), lambda x: x["lemma"]).alias("listed"))
     t = tokens.join(listed, tokens["token"] == listed["form"], "left")
     def rw(c: str) -> Column:
         return F.expr(_rewrites_sql(c, "q"))

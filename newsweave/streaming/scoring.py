@@ -90,11 +90,15 @@ def publish_attempt(spark: SparkSession, store: str, attempt: str) -> None:
     fs.mkdirs(path)
 
 
+def published_attempts(spark: SparkSession, store: str) -> list[str]:
+    """Names of the attempts that are visible to readers of the store."""
+    fs, path = _file_system(spark, os.path.join(store, "_published"))
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def published_rows(spark: SparkSession, store: str, folder: str | None = None) -> DataFrame:
     """Rows of the store, or of another folder of its stream, that published attempts wrote."""
-    fs, path = _file_system(spark, os.path.join(store, "_published"))
-    attempts = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-    return spark.read.parquet(folder or store).where(F.col("attempt").isin(attempts))
+    return spark.read.parquet(folder or store).where(F.col("attempt").isin(published_attempts(spark, store)))
 
 
 def unstored_records(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:

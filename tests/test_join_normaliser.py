@@ -28,3 +28,14 @@ def test_join_path_lemmas_match_inline(spark, small_dir):
     b = token_lemma_counts(feed, "text", joined)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert a.filter(F.col("token") != F.col("lemma")).count() > 0
+
+
+def test_equally_long_lemmas_keep_their_stored_order(spark):
+    """Made-up words: both listed lemmas are nouns of one length, the later one first in the alphabet."""
+    frames = [spark.createDataFrame([("the",)], "word string"), spark.createDataFrame([("zork",), ("bork",)], "word string"),
+              spark.createDataFrame([("zorken", "zork"), ("zorken", "bork"), ("zorken", "zork")], "form string, lemma string")]
+    texts = spark.createDataFrame([("the zorken",)], "text string")
+    for limit in (10, 1):
+        lists = WordLists.from_frames(*frames, limit=limit)
+        assert lists.inline == (limit == 10)
+        assert [r.n for r in add_normalized(texts, {"n": "text"}, lists).collect()] == ["zork"]
