@@ -14,15 +14,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PIECES = 600_000
+MEMO_PIECES = 200_000
 MARKS = ".,;:!?"
 UNEVEN_SPACE = ["  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x110000) if chr(c).isspace() and chr(c) not in " \n")]
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -177,8 +178,8 @@ def decode_texts(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: s
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with a few million characters, or one longer text alone."""
-    sizes, first, total = [len(t or "") for t in batch.column(1).to_pylist()], 0, 0
+    """Runs of rows with up to a million characters, or one longer text alone."""
+    sizes, first, total = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist(), 0, 0
     for k, n in enumerate(sizes):
         if k > first and total + n > SLICE_CHARS:
             yield batch.slice(first, k - first)
