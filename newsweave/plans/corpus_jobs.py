@@ -13,7 +13,7 @@ from newsweave.operators.messages import decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.operators.sampling import holdout_quotas
 from newsweave.session import job_folder, spread
-from newsweave.sources.tables import table, write_csv
+from newsweave.sources.tables import read_articles_csv, read_feed_tsv, table, write_csv
 
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,19 @@ def clean_corpus(spark: SparkSession, data_dir: str, lists: WordLists | None = N
     return filter_max_words(with_content(merged, lists)).select("label", "content", "content_words")
 
 
+def load_raw_files(spark: SparkSession, fake_csv: str, true_csv: str, feed_tsv: str) -> DataFrame:
+    """One table of articles from the two raw class files and the raw labelled feed.
+
+    The class files give every row their label; the feed's labels stay as written. An empty
+    field is null, all other values stay as they are, and columns without a name go."""
+    files = [("fake", read_articles_csv(spark, fake_csv), F.lit("1")), ("true", read_articles_csv(spark, true_csv), F.lit("0")),
+             ("feed", read_feed_tsv(spark, feed_tsv), F.col("label"))]
+    filled = lambda c: F.nullif(c, F.lit(""))
+    fake, true, feed = (rows.select(F.lit(source).alias("source"), *[filled(F.col(c)).alias(c) for c in ARTICLE_COLUMNS],
+                                    filled(label).alias("label")) for source, rows, label in files)
+    return fake.unionByName(true).unionByName(feed)
+
+
 def union_labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both article files with their class label, unnamed columns dropped."""
     return _articles(spark, data_dir).select(*ARTICLE_COLUMNS, "label")

@@ -86,7 +86,7 @@ def score_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                          table(spark, data_dir, "classifier_weights"))
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of accepted feed rows with their parsed label and subject."""
     lists = WordLists.load(spark, data_dir)
     feed = validate_feed(_feed(spark, data_dir)).filter(F.col("accepted"))
@@ -100,17 +100,17 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True by predicted class of labelled feed rows per model, zero cells included."""
-    return confusion_matrix(_labelled_scores(spark, data_dir), "model")
+    return confusion_matrix(labelled_scores(spark, data_dir), "model")
 
 
 def feed_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class, accuracy, macro and weighted rows of each model on labelled feed rows."""
-    return classification_report(_labelled_scores(spark, data_dir), "model")
+    return classification_report(labelled_scores(spark, data_dir), "model")
 
 
 def evaluate_feed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct count, total and accuracy of each model on labelled feed rows."""
-    counts = outcome_counts(_labelled_scores(spark, data_dir), ["model"])
+    counts = outcome_counts(labelled_scores(spark, data_dir), ["model"])
     return counts.select("model", F.col("correct").cast("long").alias("correct"),
                          F.col("n").cast("long").alias("total"),
                          ratio(F.col("correct"), F.col("n")).alias("accuracy"))
@@ -118,7 +118,7 @@ def evaluate_feed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and fake-class precision and recall per feed subject and model."""
-    scored = _labelled_scores(spark, data_dir).withColumn("subject", canonical_subject(F.col("subject")))
+    scored = labelled_scores(spark, data_dir).withColumn("subject", canonical_subject(F.col("subject")))
     c = outcome_counts(scored, ["subject", "model"])
     return c.select("subject", "model", F.col("n").cast("long").alias("n"),
                     F.col("correct").cast("long").alias("correct"),

@@ -35,12 +35,7 @@ def score_landed_messages(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
-    path = os.path.join(folder, "store")
-    if not path_exists(spark, path):
-        schema = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, model string, "
-                  "id string, text_short string, label int, prediction double")
-        return spark.createDataFrame([], schema)
-    return read_store(spark, path)
+    return read_store(spark, os.path.join(folder, "store"))
 
 
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ from newsweave.operators.messages import RECORD_KEY, clean_records, decode_recor
 from newsweave.operators.metrics import binary_metrics, outcome_counts
 from newsweave.operators.normalize import WordLists, add_normalized
 
+STORE_SCHEMA = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, model string, "
+                "id string, text_short string, label int, prediction double, batch_id long, attempt string")
+
+
 def prediction_id(model: str = "model") -> "F.Column":
     """A UUID-shaped id that depends only on the record key and the model."""
     h = F.md5(F.concat_ws("|", F.col("topic"), F.col("kafka_partition").cast("string"),
@@ -59,6 +63,28 @@ def score_batch(batch: DataFrame, lists: WordLists, vocab: DataFrame, weights: D
                     F.col("prediction").cast("double").alias("prediction"))
 
 
+def rounded_metrics(metrics: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of an evaluation table: metrics to 4 decimals, ties to even, and the write time."""
+    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return metrics.select(*keys, stamp.alias("timestamp"), *[
+        F.format_number(F.col(c), 4).cast("double").alias(c) for c in ("accuracy", "precision", "recall", "f1_score")])
+
+
+def append_predictions(spark: SparkSession, batch: DataFrame, batch_id: int, lists: WordLists, vocab: DataFrame,
+                       weights: DataFrame, store: str, evaluations: str) -> None:
+    """Score the valid records that the store doesn't hold, write their predictions and
+    metrics, and publish both at once."""
+    attempt = uuid.uuid4().hex
+    mark = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+    scored = score_batch(unstored_records(spark, batch, store), lists, vocab, weights).persist()
+    if not scored.isEmpty():
+        scored.withColumns(mark).write.mode("append").partitionBy(*mark).parquet(store)
+        metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"])
+        rounded_metrics(metrics, ["model"]).withColumns(mark).write.mode("append").partitionBy(*mark).parquet(evaluations)
+        publish_attempt(spark, store, attempt)
+    scored.unpersist()
+
+
 def run_scoring_stream(spark: SparkSession, source: DataFrame, lists: WordLists, vocab: DataFrame,
                        weights: DataFrame, store: str, evaluations: str, checkpoint: str):
     """Start the scoring stream; returns the StreamingQuery (run with availableNow)."""
@@ -66,19 +92,7 @@ def run_scoring_stream(spark: SparkSession, source: DataFrame, lists: WordLists,
     weights = weights.cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        scored = score_batch(unstored_records(spark, batch, store), lists, vocab, weights).persist()
-        if not scored.isEmpty():
-            mark = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-            scored.withColumns(mark).write.mode("append").partitionBy(*mark).parquet(store)
-            metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"])
-            stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            (metrics.select("model", stamp.alias("timestamp"),
-                            *[F.format_number(F.col(c), 4).cast("double").alias(c)
-                              for c in ("accuracy", "precision", "recall", "f1_score")])
-             .withColumns(mark).write.mode("append").partitionBy(*mark).parquet(evaluations))
-            publish_attempt(spark, store, attempt)
-        scored.unpersist()
+        append_predictions(spark, batch, batch_id, lists, vocab, weights, store, evaluations)
 
     return (valid_message_stream(source).writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -112,8 +126,8 @@ def unstored_records(spark: SparkSession, batch: DataFrame, store: str) -> DataF
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """All published predictions."""
-    return published_rows(spark, store)
+    """All published predictions; none if nothing was ever written to the store."""
+    return published_rows(spark, store) if path_exists(spark, store) else spark.createDataFrame([], STORE_SCHEMA)
 
 
 def hourly_metrics(predictions: DataFrame) -> DataFrame:
