@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -166,6 +166,16 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
         encode, f"id {kind}, ids array<int>, starts array<int>").withColumnRenamed("id", id_col)
 
 
+def closed_ids(rank_file: str, end: int) -> Callable[[pa.Array], list[np.ndarray]]:
+    """A function from texts to 16-bit ids, each text closed by ``end``; a null text counts as empty."""
+
+    def read(texts: pa.Array) -> list[np.ndarray]:
+        parts = _slices(pa.RecordBatch.from_arrays([texts, texts], ["id", "text"]))
+        return [np.append(ids, end).astype(np.uint16) for part in parts for ids in encoder(rank_file)([t or "" for t in part.column(1).to_pylist()])]
+
+    return read
+
+
 def decode_texts(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the bytes that the ids stand for; a null list has no bytes."""
 

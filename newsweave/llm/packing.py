@@ -7,7 +7,7 @@ over free capacities finds the fullest row that still has room.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,16 +75,18 @@ def token_ids(lists: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x or [], np.uint16) for x in lists.to_pylist()]
 
 
-def pack_rows(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "text", length: int = 4096) -> DataFrame:
+def pack_rows(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "text", length: int = 4096,
+              read: Callable[[pa.Array], list[np.ndarray]] | None = None, padding: int = PADDING) -> DataFrame:
     """Pack whole documents into rows of ``length`` ids.
 
     ``ids_col`` is an array of ids or a text, which is then packed as its bytes, each text
-    closed by END_OF_TEXT. Returns one row per packed row: ids (little-endian 16-bit, filled
-    up with PADDING), doc_ids and doc_starts (each segment's document and its first id's
+    closed by END_OF_TEXT. ``read`` may turn the column into ids below 65,536 in another way,
+    as an encoder does. Returns one row per packed row: ids (little-endian 16-bit, filled up
+    with ``padding``), doc_ids and doc_starts (each segment's document and its first id's
     place in it), segment_ends (cumulative lengths, from 0) and resets (where positions
     start again from 0). No id is lost or repeated. A document without ids is in no row.
     """
-    read = text_bytes if dict(docs.dtypes)[ids_col] == "string" else token_ids
+    read = read or (text_bytes if dict(docs.dtypes)[ids_col] == "string" else token_ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +96,7 @@ def pack_rows(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "text", le
             rows = best_fit(sizes, length)
             for first in range(0, len(rows), 1000):
                 part = rows[first: first + 1000]
-                matrix = np.full((len(part), length), PADDING, "<u2")
+                matrix = np.full((len(part), length), padding, "<u2")
                 ends = [np.cumsum([0, *sizes[row]]).tolist() for row in part]
                 for line, row, stops in zip(matrix, part, ends):
                     for piece, a, b in zip(row, stops, stops[1:]):

@@ -75,8 +75,11 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as rows of 4,096 byte ids for training."""
-    return packing.pack_rows(table(spark, data_dir, "documents"))
+    """All documents as rows of 4,096 token ids for training. The first two ids that no token
+    has close each document and fill up rows."""
+    path = rank_file()
+    end = len(bpe.token_table(path)[2])
+    return packing.pack_rows(table(spark, data_dir, "documents"), read=bpe.closed_ids(path, end), padding=end + 1)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
