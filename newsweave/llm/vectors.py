@@ -21,7 +21,7 @@ from newsweave.llm.near_dups import BLOCK, first_reached
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
     """A projection whose signs are balanced bits: principal axes, then a rotation that
     alternates between the nearest signs and the best fit to them."""
-    axes = np.linalg.svd(np.cov(sample.T))[0]
+    axes = np.linalg.svd(np.atleast_2d(np.cov(sample.T)))[0]
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal(axes.shape))[0]
     on_axes = sample @ axes
     for _ in range(rounds):
@@ -61,25 +61,9 @@ def _pairs_in(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.concat(out).astype("int64") if out else pd.DataFrame({"a": [], "n": [], "b": []}).astype("int64")
 
 
-def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 cosine: float = 0.93, miss: float = 0.005, sample_rows: int = 20_000) -> DataFrame:
-    """Link vectors of equal, non-null label with a cosine of ``cosine`` or more.
-
-    Returns one row per input row: id_col, n_links (vectors linked directly, exact copies
-    included), component_id (the smallest id reachable over links, its own included) and
-    kept (whether that is its own). Vectors that are null, zero, of another length than
-    most, or hold null or non-finite numbers link with nothing. ``sample_rows`` bounds the
-    vectors that rotations are learned from. Every vector is in every table, and equal
-    vectors of a label are compared once. Other columns are not read.
-    """
-    spark = vectors.sparkSession
-    own = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
-    valid = own.where("id is not null and label is not null and size(vector) > 0").where(
-        "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(vector, x -> x != 0)")
-    widths = valid.groupBy(F.size("vector").alias("w")).count().orderBy(F.desc("count"), "w").limit(1).collect()
-    width = widths[0].w if widths else 0
-    classes = cut(valid.where(F.size("vector") == width).groupBy("label", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
-    total = classes.count()
+def links_of_width(classes: DataFrame, width: int, total: int, cosine: float, miss: float, sample_rows: int) -> DataFrame:
+    """Links (a, n, b) between ``total`` distinct vectors of one length: a has n links, and b
+    is one that it reaches."""
     share = min(1.0, sample_rows / max(total, 1))
     sample = [r[0] for r in classes.where(F.pmod(F.xxhash64("rep"), F.lit(1_000_000)) < int(share * 1_000_000)).select("vector").collect()]
     bits, tables = plan_tables(total, cosine, miss)
@@ -107,7 +91,29 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                      F.when(blocks == 1, F.pmod("bucket", F.lit(bins))).otherwise(F.col("bucket")).alias("home")))
     met = dealt.join(coded.select("rep", "vector", "keys", "copies"), "rep").select(
         F.col("rep").alias("id"), "table", "bucket", "block", "i", "j", "home", "vector", "keys", "copies", (F.col("i") != F.col("j")).alias("cross"))
-    links = cut(met.groupBy("home", "i", "j").applyInPandas(lambda rows: _pairs_in(rows, cosine), "a long, n long, b long"))
+    return cut(met.groupBy("home", "i", "j").applyInPandas(lambda rows: _pairs_in(rows, cosine), "a long, n long, b long"))
+
+
+def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
+                 cosine: float = 0.93, miss: float = 0.005, sample_rows: int = 20_000) -> DataFrame:
+    """Link vectors of equal, non-null label with a cosine of ``cosine`` or more.
+
+    Returns one row per input row: id_col, n_links (vectors linked directly, exact copies
+    included), component_id (the smallest id reachable over links, its own included) and
+    kept (whether that is its own). Vectors that are null, zero, or hold null or
+    non-finite numbers link with nothing; others link with those of their length.
+    ``sample_rows`` bounds the vectors of a length that rotations are learned from. Every
+    vector is in every table of its length, and equal vectors of a label are compared once.
+    Other columns are not read.
+    """
+    spark = vectors.sparkSession
+    own = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
+    valid = own.where("id is not null and label is not null and size(vector) > 0").where(
+        "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(vector, x -> x != 0)")
+    classes = cut(valid.groupBy("label", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
+    links = spark.createDataFrame([], "a long, n long, b long")
+    for width, total in classes.groupBy(F.size("vector")).count().where("count > 1").collect():
+        links = links.unionByName(links_of_width(classes.where(F.size("vector") == width), width, total, cosine, miss, sample_rows))
     counts = links.groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "rep")
     joined = components(links.select("a", "b")).withColumnRenamed("node", "rep")
     found = (classes.join(counts, "rep", "left").join(joined, "rep", "left")
