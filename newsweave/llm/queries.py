@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsweave.llm import bpe, exact, hosts, language, line_templates, mixing, near_dups, packing, toxicity, vectors
+from newsweave.llm import bpe, exact, hosts, language, line_templates, mixing, near_dups, packing, personal, toxicity, vectors
 from newsweave.sources.tables import table
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -85,3 +85,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are identical but for the case of A-Z."""
     return exact.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of personal data in their usual form in every document, and where all that was found stands."""
+    found = personal.personal_data(table(spark, data_dir, "documents"))
+    usual = F.filter("spans", lambda s: s["plain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(usual, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
