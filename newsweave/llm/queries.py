@@ -92,5 +92,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal.personal_data(table(spark, data_dir, "documents"))
     usual = F.filter("spans", lambda s: s["plain"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(usual, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    number = lambda kind: F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(number, personal.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,9 +1,10 @@
 """Personal data in texts that the tests make up."""
 
+import hashlib
 import random
 import re
 
-from newsweave.llm import personal
+from newsweave.llm import personal, queries
 
 
 def spans_by_pattern(text):
@@ -65,3 +66,13 @@ def test_redaction(spark):
     docs = spark.createDataFrame([("é ann@example.com, 10.0.0.1!", [("email", 2, 17), ("ip", 19, 27)]), (None, []), ("none", None)],
                                  "text string, spans array<struct<kind: string, start: int, end: int>>")
     assert [r[0] for r in docs.select(personal.redact("text", "spans")).collect()] == ["é [email], [ip]!", None, "none"]
+
+
+def test_documents(spark, mid_dir):
+    got = {r.doc_id: r for r in queries.document_personal_data(spark, mid_dir).collect()}
+    for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect():
+        base, row = spans_by_pattern(r.text or ""), got.pop(r.doc_id)
+        listed = [f"{personal.KINDS[k]}:{s}:{e}" for s, k, e in base]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest() and set(listed) <= set(row.spans.split(",")) | {""}
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(b[1] == k for b in base) for k in range(4)]
+    assert not got
