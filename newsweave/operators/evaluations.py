@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVALUATION_COLUMNS = ["batch_id", "model", "timestamp", "accuracy", "precision", "recall", "f1_score"]
+EVALUATION_KEY = ["batch_id", "model"]
+MEASURES = ["accuracy", "precision", "recall", "f1_score"]
 
 
 def write_time(ts: Column) -> Column:
@@ -14,13 +15,10 @@ def write_time(ts: Column) -> Column:
         .cast("timestamp_ntz")
 
 
-def current_evaluations(writes: DataFrame) -> DataFrame:
-    """One row per (batch_id, model): the latest write, ties to the greater accuracy,
-    precision, recall and F1. A max over a struct is a partial aggregate, so a key
-    written many times is reduced before the shuffle."""
-    order = F.struct(write_time(F.col("timestamp")).alias("t"), "accuracy", "precision", "recall",
-                     "f1_score", "timestamp")
-    g = writes.groupBy("batch_id", "model").agg(F.max(order).alias("r"))
-    return g.select("batch_id", "model", F.col("r.timestamp").alias("timestamp"),
-                    F.col("r.accuracy").alias("accuracy"), F.col("r.precision").alias("precision"),
-                    F.col("r.recall").alias("recall"), F.col("r.f1_score").alias("f1_score"))
+def current_evaluations(writes: DataFrame, key: list[str] = EVALUATION_KEY) -> DataFrame:
+    """One row per key: the latest write, ties to the greater accuracy, precision, recall
+    and F1, then to the greater other columns. A max over a struct is a partial aggregate,
+    so a key written many times is reduced before the shuffle."""
+    others = [c for c in writes.columns if c not in (*key, "timestamp", *MEASURES)]
+    latest = F.max(F.struct(write_time(F.col("timestamp")).alias("_time"), *MEASURES, "timestamp", *others)).alias("_row")
+    return writes.groupBy(*key).agg(latest).select(*key, *[f"_row.{c}" for c in ("timestamp", *MEASURES, *others)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from newsweave.operators.batches import missed_records, records_of_batches
 from newsweave.operators.messages import clean_records, decode_records, dedupe_records
 from newsweave.operators.metrics import binary_metrics, outcome_counts
 from newsweave.operators.normalize import WordLists
-from newsweave.plans.store_jobs import merge_evaluations, upsert_batch_evaluations
+from newsweave.plans.store_jobs import upsert_batch_evaluations
 from newsweave.session import job_folder, spread
+from newsweave.sources.evaluation_table import merge_evaluations
 from newsweave.sources.tables import table
-from newsweave.streaming.scoring import (append_predictions, read_store, rounded_metrics, score_batch,
-                                         valid_message_stream)
+from newsweave.streaming.scoring import (append_predictions, read_store, rounded_metrics, score_batch, stored_ranges,
+                                         unstored_records, valid_message_stream)
 
 
 def stream_batch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def catch_up_stream_scoring(spark: SparkSession, data_dir: str, folder: str | No
             "_start is null or kafka_offset >= _start").drop("_start")
     missed = clean_records(decode_records(missed_records(records, table(spark, data_dir, "stream_batches")))).where("valid")
     store = os.path.join(folder, "store")
-    append_predictions(spark, missed, 0, WordLists.load(spark, data_dir), table(spark, data_dir, "vectorizer_terms"),
-                       table(spark, data_dir, "classifier_weights"), store, os.path.join(folder, "evaluations"))
+    append_predictions(spark, unstored_records(missed, stored_ranges(spark, store)), uuid.uuid4().hex, 0, WordLists.load(spark, data_dir),
+                       table(spark, data_dir, "vectorizer_terms"), table(spark, data_dir, "classifier_weights"), store,
+                       os.path.join(folder, "evaluations"))
     return read_store(spark, store).select("topic", "kafka_partition", "kafka_offset", "model", "id", "text_short",
                                            "label", "prediction")

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweave.functions.text import percent_2dp, trim_unicode
-from newsweave.operators.evaluations import EVALUATION_COLUMNS, current_evaluations, write_time
+from newsweave.operators.evaluations import current_evaluations, write_time
 from newsweave.operators.features import linear_scores
 from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.session import job_folder, spread
+from newsweave.sources.evaluation_table import merge_evaluations
 from newsweave.sources.tables import table
-from newsweave.streaming.scoring import publish_attempt, published_attempts
 
 
 def prediction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,31 +45,6 @@ def prediction_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                     percent_2dp(F.col("correct"), F.col("total")).alias("accuracy_pct"))
 
 
-def read_evaluations(spark: SparkSession, store: str) -> DataFrame | None:
-    """The newest published version of an evaluation table; None if it has none yet."""
-    versions = published_attempts(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(store, max(versions)))
-
-
-def merge_evaluations(spark: SparkSession, writes: DataFrame, store: str) -> DataFrame:
-    """Merge metric writes into the evaluation table at ``store`` and return the new table.
-
-    A repeated (batch_id, model) replaces its old row unless the old one was written later.
-    Every merge writes a new version and publishes it last, so readers see the old table
-    or the new one, and a merge that died half-way leaves no trace in it. Merges into one
-    table must run one after the other."""
-    held = read_evaluations(spark, store)
-    writes = writes.select(*EVALUATION_COLUMNS)
-    merged = current_evaluations(writes if held is None else held.unionByName(writes))
-    newest = max(published_attempts(spark, store), default="0")
-    version = f"{int(newest.split('-')[0]) + 1:010d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(os.path.join(store, version))
-    publish_attempt(spark, store, version)
-    return read_evaluations(spark, store)
-
-
 def upsert_batch_evaluations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The current evaluation table: the latest write of each (batch_id, model).
 

@@ -79,3 +79,9 @@ def job_folder(spark: SparkSession, job: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path (local, HDFS or object store) and the path on it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

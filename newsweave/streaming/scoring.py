@@ -3,25 +3,33 @@
 The scoring stream decodes, cleans and filters records on the stream itself, then
 scores each micro-batch inside foreachBatch with the same DataFrame operators as the
 batch jobs. Every attempt at a batch writes to its own partition and is published by a
-marker that is written last, so a part-written attempt is never read. Records that the
-store already holds are left out before scoring, whichever run or file brought them.
+marker that is written last, so a part-written attempt is never read. The stream lets each
+record through once, and records that the store held when the stream started are left out
+before scoring, whichever run or file brought them.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsweave.operators.batches import missed_records
 from newsweave.operators.features import linear_scores
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records
 from newsweave.operators.metrics import binary_metrics, outcome_counts
 from newsweave.operators.normalize import WordLists, add_normalized
+from newsweave.session import file_system
+from newsweave.sources.evaluation_table import merge_evaluations
+from newsweave.streaming.offsets import first_time, offset_ranges
 
 STORE_SCHEMA = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, model string, "
                 "id string, text_short string, label int, prediction double, batch_id long, attempt string")
+RUN_KEY = ["run", "batch_id", "model"]
+COUNTS = ["total", "correct", "fake_predicted", "real_predicted", "fake_true", "real_true"]
 
 
 def prediction_id(model: str = "model") -> "F.Column":
@@ -70,17 +78,20 @@ def rounded_metrics(metrics: DataFrame, keys: list[str]) -> DataFrame:
         F.format_number(F.col(c), 4).cast("double").alias(c) for c in ("accuracy", "precision", "recall", "f1_score")])
 
 
-def append_predictions(spark: SparkSession, batch: DataFrame, batch_id: int, lists: WordLists, vocab: DataFrame,
+def append_predictions(spark: SparkSession, batch: DataFrame, run: str, batch_id: int, lists: WordLists, vocab: DataFrame,
                        weights: DataFrame, store: str, evaluations: str) -> None:
-    """Score the valid records that the store doesn't hold, write their predictions and
-    metrics, and publish both at once."""
+    """Score valid records and append their predictions to the store.
+
+    The batch's metrics and counts go to the evaluation table first, one row per run, batch and
+    model. If the job dies before the predictions are published, the repeated batch replaces them."""
     attempt = uuid.uuid4().hex
     mark = {"batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-    scored = score_batch(unstored_records(spark, batch, store), lists, vocab, weights).persist()
+    scored = score_batch(batch, lists, vocab, weights).persist()
     if not scored.isEmpty():
         scored.withColumns(mark).write.mode("append").partitionBy(*mark).parquet(store)
-        metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"])
-        rounded_metrics(metrics, ["model"]).withColumns(mark).write.mode("append").partitionBy(*mark).parquet(evaluations)
+        metrics = binary_metrics(outcome_counts(scored, ["model"]), ["model"]).withColumns({"run": F.lit(run), "batch_id": mark["batch_id"]})
+        rows = rounded_metrics(metrics, RUN_KEY).join(model_counts(scored), "model")
+        merge_evaluations(spark, rows, evaluations, RUN_KEY)
         publish_attempt(spark, store, attempt)
     scored.unpersist()
 
@@ -90,39 +101,47 @@ def run_scoring_stream(spark: SparkSession, source: DataFrame, lists: WordLists,
     """Start the scoring stream; returns the StreamingQuery (run with availableNow)."""
     vocab = vocab.cache()
     weights = weights.cache()
+    before = stored_ranges(spark, store)
+    before = before and before.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_predictions(spark, batch, batch_id, lists, vocab, weights, store, evaluations)
+        append_predictions(spark, unstored_records(batch, before), stream_id(spark, checkpoint), batch_id, lists, vocab, weights,
+                           store, evaluations)
 
-    return (valid_message_stream(source).writeStream.foreachBatch(process)
+    return (valid_message_stream(first_time(source)).writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint through all restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def publish_attempt(spark: SparkSession, store: str, attempt: str) -> None:
     """Make a fully written attempt visible to readers of the store."""
-    fs, path = _file_system(spark, os.path.join(store, "_published", attempt))
+    fs, path = file_system(spark, os.path.join(store, "_published", attempt))
     fs.mkdirs(path)
 
 
 def published_attempts(spark: SparkSession, store: str) -> list[str]:
     """Names of the attempts that are visible to readers of the store."""
-    fs, path = _file_system(spark, os.path.join(store, "_published"))
+    fs, path = file_system(spark, os.path.join(store, "_published"))
     return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
 
-def published_rows(spark: SparkSession, store: str, folder: str | None = None) -> DataFrame:
-    """Rows of the store, or of another folder of its stream, that published attempts wrote."""
-    return spark.read.parquet(folder or store).where(F.col("attempt").isin(published_attempts(spark, store)))
+def published_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of the store that published attempts wrote."""
+    return spark.read.parquet(store).where(F.col("attempt").isin(published_attempts(spark, store)))
+
 
+def stored_ranges(spark: SparkSession, store: str) -> DataFrame | None:
+    """Offsets of the records in the store, as ranges; None for a new store."""
+    return offset_ranges(published_rows(spark, store)) if path_exists(spark, store) else None
 
-def unstored_records(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
-    """The records of a batch that the store doesn't hold. Only the stored offsets within
-    the batch's own range are read."""
-    if not path_exists(spark, store):
-        return batch
-    span = batch.agg(F.min("kafka_offset").alias("least"), F.max("kafka_offset").alias("most")).first()
-    held = published_rows(spark, store).where(F.col("kafka_offset").between(span.least, span.most))
-    return batch.join(held.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
+
+def unstored_records(batch: DataFrame, ranges: DataFrame | None) -> DataFrame:
+    """The records of a batch outside the given ranges of offsets."""
+    return batch if ranges is None else missed_records(batch, ranges.withColumn("batch_id", F.lit(0)))
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -138,10 +157,9 @@ def hourly_metrics(predictions: DataFrame) -> DataFrame:
                     "f1_score")
 
 
-def running_totals_stream(stream: DataFrame) -> DataFrame:
-    """Per-model totals over a prediction stream, each id once, kept in state."""
-    dedup = stream.dropDuplicates(["id"])
-    return dedup.groupBy("model").agg(
+def model_counts(predictions: DataFrame) -> DataFrame:
+    """Rows, right rows, and rows per predicted and true class of each model."""
+    return predictions.groupBy("model").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
         F.count_if(F.col("prediction") == 1.0).alias("fake_predicted"),
@@ -150,6 +168,18 @@ def running_totals_stream(stream: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("real_true"))
 
 
+def running_totals_stream(stream: DataFrame) -> DataFrame:
+    """Per-model totals over a prediction stream, each id once, kept in state."""
+    return model_counts(stream.dropDuplicates(["id"]))
+
+
+def stored_totals(evaluations: DataFrame) -> DataFrame:
+    """Totals of all scored micro-batches per model, from the counts that each batch left.
+
+    They go on from batch to batch and through restarts without reading a prediction again."""
+    return evaluations.groupBy("model").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
 def daily_volume_stream(stream: DataFrame) -> DataFrame:
     """Records per UTC day of record time, valid and by label, each record once.
 
@@ -164,27 +194,21 @@ def daily_volume_stream(stream: DataFrame) -> DataFrame:
         F.count_if(F.col("valid") & (F.col("label") == 0)).alias("n_real"))
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The file system of a path (local, HDFS or object store) and the path on it."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder on its file system."""
-    fs, p = _file_system(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def latest_epoch(spark: SparkSession, target: str) -> str:
     """The newest fully written epoch folder of a complete-mode aggregate under target."""
-    fs, p = _file_system(spark, target)
+    fs, p = file_system(spark, target)
     epochs = [s.getPath().getName() for s in fs.listStatus(p)
               if s.getPath().getName().startswith("epoch=") and path_exists(spark, f"{s.getPath()}/_SUCCESS")]
     return os.path.join(target, max(epochs, key=lambda e: int(e.split("=")[1].split("-")[0])))

@@ -3,7 +3,8 @@
 import os
 import tempfile
 
-from newsweave.plans.store_jobs import merge_evaluations, read_evaluations, upsert_batch_evaluations
+from newsweave.plans.store_jobs import upsert_batch_evaluations
+from newsweave.sources.evaluation_table import merge_evaluations, read_evaluations
 
 SCHEMA = "batch_id long, model string, timestamp string, accuracy double, precision double, recall double, f1_score double"
 
@@ -36,3 +37,13 @@ def test_merging_the_same_log_again_changes_nothing(spark, small_dir):
     store = os.path.join(tempfile.mkdtemp(prefix="evaluations-"), "table")
     once = sorted(map(tuple, upsert_batch_evaluations(spark, small_dir, store).collect()), key=str)
     assert once == sorted(map(tuple, upsert_batch_evaluations(spark, small_dir, store).collect()), key=str)
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="evaluations-"), "table")
+    before = merge_evaluations(spark, spark.createDataFrame([_write(b, "svm", "01", 0.1) for b in (5, 999, 1000, 70_000)], SCHEMA), store)
+    after = merge_evaluations(spark, spark.createDataFrame([_write(1000, "svm", "02", 0.9)], SCHEMA), store)
+    old, new = set(before.inputFiles()), set(after.inputFiles())
+    assert {f.split("/")[-2] for f in old - new} == {f.split("/")[-2] for f in new - old} == {"bucket=1"} and len(old & new) == 2
+    assert sorted((r.batch_id, r.accuracy) for r in after.collect()) == [(5, 0.1), (999, 0.1), (1000, 0.9), (70_000, 0.1)]
+    assert merge_evaluations(spark, spark.createDataFrame([], SCHEMA), store).count() == 4

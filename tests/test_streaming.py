@@ -9,6 +9,7 @@ from newsweave.operators.features import linear_scores
 from newsweave.operators.messages import clean_records, decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, normalize
 from newsweave.plans import stream_jobs
+from newsweave.sources.evaluation_table import read_evaluations
 from newsweave.streaming.scoring import read_store, read_table_stream, run_scoring_stream
 
 
@@ -39,8 +40,8 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, small_dir):
 def test_evaluations_written_per_batch(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="stream-eval-test-")
     stream_jobs.score_landed_messages(spark, small_dir, folder)
-    ev = spark.read.parquet(os.path.join(folder, "evaluations")).collect()
-    keys = [(r.batch_id, r.model) for r in ev]
+    ev = read_evaluations(spark, os.path.join(folder, "evaluations")).collect()
+    keys = [(r.run, r.batch_id, r.model) for r in ev]
     assert keys and len(keys) == len(set(keys))
     assert all(0.0 <= r.accuracy <= 1.0 for r in ev)
 
