@@ -17,6 +17,7 @@ from newsweave.operators.feed import seeded_positions, validate_feed
 from newsweave.operators.metrics import classification_report, confusion_matrix, outcome_counts
 from newsweave.operators.normalize import WordLists, add_normalized, token_lemma_counts
 from newsweave.session import job_folder, spread
+from newsweave.sources.topic import publish
 from newsweave.sources.tables import table
 
 
@@ -188,9 +189,10 @@ def publish_feed_messages(spark: SparkSession, data_dir: str, seed: int = 42, si
                           out_dir: str | None = None) -> DataFrame:
     """JSON messages of complete feed rows in seeded order, cut into producer chunks.
 
-    The messages are published to a folder of JSON lines (one keyless message per row);
-    with a Kafka connector on the classpath the same frame can be written with
-    ``write.format("kafka")``. The number of skipped rows is logged in the folder.
+    The messages go to the file topic ``messages`` in the folder, one keyless JSON line per
+    row, which ``sources.topic.read_topic`` reads as a stream; with a Kafka connector on the
+    classpath the same frame can be written with ``write.format("kafka")``. The number of
+    skipped rows is logged in the folder.
     """
     feed = validate_feed(table(spark, data_dir, "news_feed"))
     pos = seeded_positions(feed.select("row_no", "text", "label_value", "accepted"), "row_no", seed)
@@ -198,8 +200,7 @@ def publish_feed_messages(spark: SparkSession, data_dir: str, seed: int = 42, si
         "row_no", F.floor(F.col("position") / size).cast("long").alias("chunk"),
         F.to_json(F.struct(F.col("text"), F.col("label_value").alias("label"))).alias("value"))
     target = out_dir or job_folder(spark, "feed_messages")
-    (msgs.repartitionByRange("chunk").sortWithinPartitions("chunk").select("value")
-     .write.mode("errorifexists").text(target + "/messages"))
+    publish(msgs, target + "/messages", order="chunk")
     skipped = feed.filter(~F.col("accepted")).groupBy().agg(F.count(F.lit(1)).alias("skipped"))
     skipped.write.mode("errorifexists").json(target + "/skipped")
     return msgs

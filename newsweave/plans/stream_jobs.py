@@ -10,30 +10,54 @@ from pyspark.sql import functions as F
 from newsweave.operators.features import checked_broadcast, term_counts
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, add_normalized
+from newsweave.plans.feed_jobs import publish_feed_messages
 from newsweave.plans.model_jobs import load_bundle, save_bundle
 from newsweave.session import job_folder, spread
+from newsweave.sources.evaluation_table import read_evaluations
 from newsweave.sources.tables import table
+from newsweave.sources.topic import read_topic
 from newsweave.streaming.scoring import (daily_volume_stream, hourly_metrics, latest_epoch, path_exists,
                                          read_table_stream, read_store,
-                                         run_complete_aggregate, run_scoring_stream, running_totals_stream)
+                                         run_complete_aggregate, run_scoring_stream, running_totals_stream, stored_totals)
 
 
-def score_landed_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Run the scoring stream over the landed records to completion; returns its folder
-    (with store/, evaluations/ and checkpoint/). Models are loaded once from a saved bundle."""
-    folder = folder or job_folder(spark, "stream_scoring")
+def score_stream(spark: SparkSession, data_dir: str, source: DataFrame, folder: str) -> None:
+    """Score all that a stream of records holds by now; a later call on the same folder goes on.
+
+    The folder gets store/, evaluations/ and checkpoint/. Models are loaded once from a saved bundle."""
     bundle = os.path.join(folder, "bundle")
     if not path_exists(spark, bundle):
         save_bundle(table(spark, data_dir, "vectorizer_terms"), table(spark, data_dir, "classifier_weights"), bundle)
     vocab, weights = load_bundle(spark, bundle)
-    lists = WordLists.load(spark, data_dir)
-    source = read_table_stream(spark, data_dir, "news_messages")
-    q = run_scoring_stream(spark, source, lists, vocab, weights, os.path.join(folder, "store"),
-                           os.path.join(folder, "evaluations"), os.path.join(folder, "checkpoint"))
-    q.awaitTermination()
+    run_scoring_stream(spark, source, WordLists.load(spark, data_dir), vocab, weights, os.path.join(folder, "store"),
+                       os.path.join(folder, "evaluations"), os.path.join(folder, "checkpoint")).awaitTermination()
+
+
+def score_landed_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+    """Run the scoring stream over the landed records to completion; returns its folder."""
+    folder = folder or job_folder(spark, "stream_scoring")
+    score_stream(spark, data_dir, read_table_stream(spark, data_dir, "news_messages"), folder)
     return folder
 
 
+def replay_feed_through_stream(spark: SparkSession, data_dir: str, folder: str | None = None,
+                               starting: str | dict[int, int] = "earliest") -> DataFrame:
+    """Publish the feed as messages, classify them as they arrive and return the predictions.
+
+    ``starting`` chooses the first messages to read: "earliest", "latest" or an offset per topic
+    partition. ``model_totals`` of the same folder gives the dashboard's totals."""
+    folder = folder or job_folder(spark, "feed_replay")
+    publish_feed_messages(spark, data_dir, out_dir=folder)
+    score_stream(spark, data_dir, read_topic(spark, f"{folder}/messages", starting), folder)
+    return _store(spark, folder).select("model", "text_short", "label", "prediction")
+
+
+def model_totals(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The dashboard's totals of a scoring folder, carried on by each micro-batch; None before the first."""
+    evaluations = read_evaluations(spark, os.path.join(folder, "evaluations"))
+    return None if evaluations is None else stored_totals(evaluations)
+
+
 def _store(spark: SparkSession, folder: str) -> DataFrame:
     return read_store(spark, os.path.join(folder, "store"))
 
@@ -65,9 +89,9 @@ def preview_scored_messages(spark: SparkSession, data_dir: str, n_records: int =
         F.when(F.col("prediction") == F.col("label"), "CORRECT").otherwise("WRONG").alias("verdict"))
 
 
-def live_model_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-model totals of stored predictions, maintained by a restartable stream."""
-    folder = job_folder(spark, "live_totals")
+def live_model_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per-model totals of stored predictions; a later call on the same folder adds only new ones."""
+    folder = folder or job_folder(spark, "live_totals")
     stream = read_table_stream(spark, data_dir, "prediction_store")
     q = run_complete_aggregate(running_totals_stream(stream), os.path.join(folder, "totals"),
                                os.path.join(folder, "checkpoint"))
