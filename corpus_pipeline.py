@@ -5,7 +5,7 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsweave.llm import bpe, exact, language, mixing, near_dups
@@ -16,36 +16,47 @@ from newsweave.sources.tables import table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; texts without letters go."""
-    identify = language.language_of(spark, language.fit_languages(docs))
-    return docs.withColumn("_found", identify("text")).where(F.col("_found.lang_pred") != language.UNKNOWN).select(*COLUMNS)
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own, ``row``, fixed in a written table.
+
+    Stages decide on rows by this number, so documents without an id, or with one that others
+    have too, are treated like all others."""
+    return cut(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()))
 
 
-def one_of_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in ``kept``; of rows that share an id, one stays."""
-    alike = Window.partitionBy("doc_id").orderBy(F.xxhash64(*COLUMNS), *COLUMNS)
-    return docs.join(kept, "doc_id", "semi").withColumn("_row", F.row_number().over(alike)).where("_row = 1").select(*COLUMNS)
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents whose language is recognised. Texts without letters go, and so do those
+    in which no word or part of a word is known, so that no language is likelier than others."""
+    model = language.fit_languages(docs)
+    identify = language.language_of(spark, model)
+    even = 1 / len(model.languages) + 1e-9 if len(model.languages) > 1 else 0.0
+    found = docs.withColumn("_found", identify("text"))
+    return found.where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") > even)).select(*COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text; rows without an id go."""
-    return one_of_each(docs, exact.exact_duplicates(docs).where("kept"))
+    """Keep one document of each text; null texts count as empty."""
+    rows = numbered(docs)
+    return rows.join(exact.exact_duplicates(rows, "row").where("kept").select("row"), "row", "semi").select(*COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    return one_of_each(docs, near_dups.near_duplicates(docs).where("kept"))
+    rows = numbered(docs)
+    return rows.join(near_dups.near_duplicates(rows, "row").where("kept").select("row"), "row", "semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks: not at all, once or more."""
-    mixed = mixing.mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return docs.join(mixed, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
+    """Take each document as often as the mix of sources asks: not at all, once or more.
+
+    A document without words is never taken; a null source is a source of its own."""
+    rows = numbered(docs)
+    mixed = mixing.mix_sources(rows, "row").where("taken > 0").select("row", (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return rows.join(mixed, "row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the character at which each token starts."""
+    """Token ids of every document, with the character at which each token starts; none for a null text."""
     return bpe.encode_texts(docs, rank_file())
 
 
