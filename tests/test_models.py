@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.ml.linalg import Vectors
 
-from newsweave.operators.models import fit_linear
+from newsweave.operators.models import fit_logistic
+from newsweave.operators.newton import fit_svm, sparse_blocks
 from newsweave.plans import corpus_jobs, model_jobs
 
 
@@ -45,16 +47,34 @@ def test_linear_solvers_reach_stationary_points(spark):
         val = rng.random(5)
         y = 1.0 if val.sum() + (idx[0] % 3) > 3 else -1.0
         rows.append((y, idx, val))
-    rdd = spark.sparkContext.parallelize(rows, 4)
-    for kind, pen in (("squared_hinge", True), ("logistic", False)):
-        w, b = fit_linear(rdd, 20, kind, 1.0, pen)
-        g, gb = w.copy(), (b if pen else 0.0)
+    rows.append((1.0, np.array([], int), np.array([])))
+    df = spark.createDataFrame([(int(y > 0), Vectors.sparse(20, idx.tolist(), val.tolist())) for y, idx, val in rows], ["label", "features"]).repartition(4)
+    svm = fit_svm(sparse_blocks(df), 20, tolerance=1e-12)
+    for kind, (w, b) in (("squared_hinge", svm[:2]), ("logistic", fit_logistic(df))):
+        g, gb = w.copy(), (b if kind == "squared_hinge" else 0.0)
         for y, idx, val in rows:
             m = y * (float(np.dot(w[idx], val)) + b)
             coef = (-2.0 * (1 - m) * y if m < 1 else 0.0) if kind == "squared_hinge" else -y / (1 + math.exp(m))
             g[idx] += coef * val
             gb += coef
-        assert math.sqrt(float(np.dot(g, g)) + gb * gb) < 1e-5
+        assert math.sqrt(float(np.dot(g, g)) + gb * gb) < 1e-5, kind
+
+
+def test_svm_on_the_corpus_is_optimal_in_few_passes(spark, mid_dir):
+    rows, vocab = model_jobs._corpus_vectors(spark, mid_dir)
+    w, b, passes = fit_svm(sparse_blocks(rows), vocab.count())
+    fitted = {r.term: r for r in model_jobs.train_linear_svm(spark, mid_dir).collect()}
+    order = [r.term for r in vocab.orderBy("term_index").collect()]
+    assert len(fitted) == len(order) and np.allclose([fitted[t].coef for t in order], w, atol=1e-3)
+    value, slope, slope_b = 0.5 * (w @ w + b * b), w.copy(), b
+    for r in rows.collect():
+        x, y = r.features, 1 if r.label == 1 else -1
+        short = max(0.0, 1 - y * (w[x.indices] @ x.values + b))
+        value += short ** 2
+        slope[x.indices] -= 2 * short * y * x.values
+        slope_b -= 2 * short * y
+    # The penalty's curvature of 1 bounds the distance to the minimum.
+    assert (slope @ slope + slope_b ** 2) / 2 < 1e-8 * value and passes < 60
 
 
 def test_vocabulary_drift_corpus_shares(spark, small_dir):
