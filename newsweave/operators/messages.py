@@ -16,6 +16,8 @@ RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 MESSAGE_SCHEMA = "text variant, label int"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END = "end of message"
+# A quote inside a JSON string is escaped, so this can only be a key and its number.
+TEXT_NUMBER = r'("text"[ \t\r\n]*:[ \t\r\n]*)(-?[0-9][0-9.eE+-]*)'
 
 
 def dedupe_records(messages: DataFrame) -> DataFrame:
@@ -41,14 +43,15 @@ def is_json_object(body: Column) -> Column:
 def decode_records(records: DataFrame) -> DataFrame:
     """Add is_object, text and label decoded from the JSON payload.
 
-    Field names match exactly. A text that is neither a string nor a number is null, and
+    Field names match exactly. A number as text keeps its digits as written, so it's quoted
+    before parsing. A text that is neither a string nor a number is null, and
     so is a label that is not a JSON integer (1.0, "1", true). A value that is not one
     JSON object gives null text and label."""
     body = payload_text(F.col("value"))
     written = F.schema_of_variant(F.col("_m.text")).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL.*)$")
     return records.withColumns({
         "is_object": is_json_object(body),
-        "_m": F.from_json(body, MESSAGE_SCHEMA, STRICT_JSON),
+        "_m": F.from_json(F.regexp_replace(body, TEXT_NUMBER, '$1"$2"'), MESSAGE_SCHEMA, STRICT_JSON),
     }).withColumns({
         "text": F.when(F.col("is_object") & written, F.col("_m.text").cast("string")),
         "label": F.when(F.col("is_object"), F.col("_m.label")),

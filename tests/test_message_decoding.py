@@ -27,6 +27,12 @@ CASES = [
     ('{"text":["a"],"label":true}', True, None, None),
     ('{"text":12,"label":3000000000}', True, "12", None),
     ('{"text":null,"label":null}', True, None, None),
+    ('{"text" : 1.50, "label":1}', True, "1.50", 1),
+    ('{"label":0,"text":-1e5}', True, "-1e5", 0),
+    ('{"text":' + "9" * 50 + "}", True, "9" * 50, None),
+    ('{"text":01,"label":1}', False, None, None),
+    ('{"text":{"text":1.50},"label":1}', True, None, 1),
+    (r'{"text":"the \"text\": 1.50","label":1}', True, 'the "text": 1.50', 1),
 ]
 
 
