@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -85,3 +87,9 @@ def file_system(spark: SparkSession, path: str):
     """The file system of a path (local, HDFS or object store) and the path on it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def send_with_jobs(module: str) -> None:
+    """Send a module's functions to Python workers with each job that uses them, so that the
+    workers don't need this package on their path."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from newsweave.session import send_with_jobs
+
+send_with_jobs(__name__)
+
 SCHEMA = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key binary, value binary"
 ARROW_SCHEMA = pa.schema([("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
                           ("kafka_ts", pa.timestamp("us", "UTC")), ("msg_key", pa.binary()), ("value", pa.binary())])
@@ -157,7 +160,6 @@ def _log_names(topic: str) -> list[str]:
     return sorted(f.base_name for f in found if f.base_name.endswith(".json"))
 
 
-@lru_cache(maxsize=64)
 def _read_log(topic: str, name: str) -> dict:
     system, folder = _system(topic)
     with system.open_input_stream(f"{folder}/_log/{name}") as log:

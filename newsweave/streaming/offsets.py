@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from newsweave.session import send_with_jobs
+
+send_with_jobs(__name__)
+
 # Offsets of one topic partition that share a state; a busy partition is spread over many tasks.
 BLOCK_OFFSETS = 1 << 16
 STATE = "starts array<long>, ends array<long>"
