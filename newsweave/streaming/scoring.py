@@ -184,10 +184,8 @@ def daily_volume_stream(stream: DataFrame) -> DataFrame:
     """Records per UTC day of record time, valid and by label, each record once.
 
     There is no watermark, so a record counts in its own day however late it comes. The
-    state holds every record key; on a long topic keep it in the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``), which spills to disk."""
-    deduped = stream.dropDuplicates(RECORD_KEY)
-    recs = clean_records(decode_records(deduped))
+    state holds ranges of offsets and the days' counts, not the records."""
+    recs = clean_records(decode_records(first_time(stream)))
     return recs.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("kafka_ts") / 86400).cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if("valid").alias("n_valid"),
         F.count_if(F.col("valid") & (F.col("label") == 1)).alias("n_fake"),
