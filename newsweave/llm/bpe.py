@@ -1,8 +1,8 @@
 """Byte-level BPE with the tokenizers library: whole texts to ids with character offsets, and back.
 
-A rank file becomes the library's vocabulary and merges. Texts are cut at single spaces
-and newlines, where the split pattern always starts a new match. Most of the words repeat,
-so a task asks the library for each only once while it remembers it.
+A rank file becomes the library's vocabulary and merges. Texts are cut where the split
+pattern always starts a new match. Most of the parts repeat, so a task asks the library for
+each only once while it remembers it.
 """
 
 from __future__ import annotations
@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PIECES = 200_000
-MARKS = ".,;:!?"
-UNEVEN_SPACE = ["  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x110000) if chr(c).isspace() and chr(c) not in " \n")]
+MEMO_PARTS = 600_000
 SLICE_CHARS = 1_000_000
+ENCODED_CHARS = 4_000_000
+CODES = np.arange(256)
+ALPHANUMERIC = np.array([chr(c).isalnum() and c < 0x80 for c in CODES])
+PUNCTUATION = (CODES > 0x20) & (CODES < 0x7F) & ~ALPHANUMERIC
+# First and second UTF-8 bytes of accented Latin and Cyrillic letters; the signs U+00D7 and U+00F7 lie among them.
+LETTER_PAGE = np.isin(CODES, [*range(0xC3, 0xC9), 0xD0, 0xD1])
+LETTER_END = (CODES >= 0x80) & (CODES < 0xC0) & ~np.isin(CODES, [0x97, 0xB7])
+# The last byte but one of every white-space character beyond ASCII in UTF-8.
+WIDE_SPACE = np.isin(CODES, [0xC2, 0x9A, 0x80, 0x81])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,12 +61,34 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return built
 
 
+def match_starts(data: np.ndarray) -> np.ndarray:
+    """Marks bytes of a text before which it can be cut, since a match of the split pattern starts there.
+
+    These are the first white space after other characters, punctuation after a letter or digit,
+    and a letter or digit after a single newline. Other white space stays together with what
+    follows it, so no match looks beyond its part. After a character that may be white space
+    beyond ASCII, nothing is cut."""
+    starts = np.zeros(len(data), bool)
+    now, before = data[1:], data[:-1]
+    starts[1:] = (now <= 0x20) & (before > 0x20)
+    starts[2:] &= ~WIDE_SPACE[data[:-2]] | (before[1:] < 0x80)
+    starts[1:] |= PUNCTUATION[now] & ALPHANUMERIC[before]
+    starts[2:] |= PUNCTUATION[data[2:]] & LETTER_PAGE[data[:-2]] & LETTER_END[before[1:]]
+    starts[2:] |= starts[1:-1] & (before[1:] == 0x0A) & (ALPHANUMERIC | LETTER_PAGE)[data[2:]]
+    return starts
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of values with these starts and sizes, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class Encoder:
-    """Encodes whole texts, remembering the ids of words after a space and at line starts.
+    """Encodes whole texts, remembering the ids of their parts.
 
-    Where no two white-space characters meet and all are spaces or newlines, the split
-    pattern starts a new match before every space and on both sides of every newline, so
-    the words between can be encoded alone. The library gets any other text whole."""
+    Texts are cut where a match of the split pattern starts. Arrow finds the distinct parts
+    of many texts, the library encodes those that are new, and NumPy puts the ids in order."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokenizer = build_tokenizer(ranks)
@@ -67,50 +96,59 @@ class Encoder:
         self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
-        self.newline = self._encode(["\n"])[0]
-        self.inner: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(got.ids, np.int32).tobytes() for first in range(0, len(texts), 10_000)
-                for got in self.tokenizer.encode_batch_fast(texts[first: first + 10_000], add_special_tokens=False)]
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of words that the split pattern leaves whole, a thousand in each call's text;
-        the lengths of the tokens tell where each word ends."""
-        parts = [words[k: k + 1000] for k in range(0, len(words), 1000)]
-        out: list[bytes] = []
-        for part, got in zip(parts, self.words.encode_batch_fast(parts, is_pretokenized=True, add_special_tokens=False)):
-            ids = np.array(got.ids, np.int32)
-            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(word.encode()) for word in part])) + 1
-            held, ends = ids.tobytes(), (4 * ends).tolist()
-            out += [held[a:b] for a, b in zip([0, *ends], ends)]
-        return out
-
-    def _learn(self, memo: dict[str, bytes], words: set[str], before: str) -> None:
-        """Add the ids of new words. Letters with marks after them are encoded as two parts."""
-        if len(memo) > MEMO_PIECES:
-            memo.clear()
-        new = words.difference(memo)
-        stems = {word: stem for word in new if (stem := word.rstrip(MARKS)).isalpha()}
-        letters = list(set(stems.values()).difference(memo))
-        memo.update(zip(letters, self._encode_letters([before + word for word in letters])))
-        tails = list({word[len(stem):] for word, stem in stems.items()})
-        marks = dict(zip(tails, self._encode(tails)))
-        memo.update({word: memo[stem] + marks[word[len(stem):]] for word, stem in stems.items()})
-        other = list(new.difference(stems))
-        memo.update(zip(other, self._encode([before + word for word in other])))
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text."""
-        lines = [None if any(map(text.__contains__, UNEVEN_SPACE)) else [line.split(" ") for line in text.split("\n")] for text in texts]
-        even = [line for text in lines if text for line in text]
-        self._learn(self.first, {line[0] for line in even}, "")
-        self._learn(self.inner, set().union(*even), " ")
-        whole = iter(self._encode([text for text, found in zip(texts, lines) if found is None]))
-        first, inner = self.first, self.inner.__getitem__
-        return [np.frombuffer(next(whole) if found is None else self.newline.join(
-            [first[line[0]] + b"".join(map(inner, line[1:])) for line in found]), np.int32) for found in lines]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode_letters(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts that the split pattern leaves whole, and how many each has. A thousand go
+        into each call's text; the lengths of the tokens tell where each part ends."""
+        groups = [parts[k: k + 1000] for k in range(0, len(parts), 1000)]
+        found = self.words.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array([i for got in found for i in got.ids], np.int32)
+        ends = np.cumsum([len(part.encode()) for part in parts])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1, prepend=0)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Add the ids of new parts."""
+        letters, other = [], []
+        for part in parts:
+            (letters if part.isalpha() or part[0] == " " and part[1:].isalpha() else other).append(part)
+        ids, sizes = self._encode_letters(letters) if letters else (np.empty(0, np.int32), np.empty(0, np.int64))
+        found = [got.ids for got in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        self.places.update(zip(letters + other, range(len(self.places), len(self.places) + len(parts))))
+        self.ids = np.concatenate([self.ids, ids, np.array([i for got in found for i in got], np.int32)])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([*sizes, *map(len, found)]))
+
+    def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where those of each text end, from 0. A null text has none."""
+        data, rows = text_buffer(texts)
+        if not len(data):
+            return np.empty(0, np.int32), np.zeros(len(rows), np.int64)
+        starts = match_starts(data)
+        starts[rows[rows < len(data)]] = True
+        cuts = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        if len(self.places) > MEMO_PARTS:
+            self._forget()
+        new = [part for part in distinct if part not in self.places]
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[parts.indices.to_numpy()]
+        sizes = self.ends[places + 1] - self.ends[places]
+        return gather(self.ids, self.ends[places], sizes), np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, rows)]
+
+
+def text_buffer(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, one after another, and where each ends, from 0. A null text is empty."""
+    texts = pa.concat_arrays([texts.fill_null("")])
+    _, offsets, data = texts.buffers()
+    rows = np.frombuffer(offsets, np.int32)[texts.offset: texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    held = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+    return held[rows[0]: rows[-1]], rows - rows[0]
 
 
 @lru_cache(maxsize=2)
@@ -134,16 +172,16 @@ def token_table(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def decode_ids(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """Bytes of a sequence of ids. Tokens may end inside a character; its bytes meet again here."""
     data, starts, lengths = table
-    sizes = lengths[ids]
-    ends = np.cumsum(sizes)
-    return data[np.repeat(starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+    return gather(data, starts[ids], lengths[ids])
 
 
-def character_offsets(ids: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Index of the character in which each token starts; one that starts inside a character
-    counts as starting at it."""
-    characters = np.cumsum((data & 0xC0) != 0x80) - 1
-    return characters[np.cumsum(lengths[ids]) - lengths[ids]].astype(np.int32)
+def character_offsets(ids: np.ndarray, ends: np.ndarray, data: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Index of the character of its text in which each token starts; one that starts inside a
+    character counts as starting at it. ``ends`` and ``rows`` tell where each text's ids and bytes end."""
+    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1
+    sizes, filled = lengths[ids], np.diff(ends) > 0
+    first = characters[rows[:-1][filled]]
+    return characters[np.cumsum(sizes) - sizes] - np.repeat(first, np.diff(ends)[filled])
 
 
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,11 +193,12 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all, lengths = encoder(rank_file), token_table(rank_file)[2]
         for batch in batches:
-            for part in _slices(batch):
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = encode_all(texts)
-                starts = [character_offsets(i, np.frombuffer(t.encode(), np.uint8), lengths) for i, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays([part.column(0), _lists(ids), _lists(starts)], ["id", "ids", "starts"])
+            for part in _slices(batch, ENCODED_CHARS):
+                ids, ends = encode_all(part.column(1))
+                data, rows = text_buffer(part.column(1))
+                starts = character_offsets(ids, ends, data, rows, lengths)
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32())) for values in (ids, starts)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["id", "ids", "starts"])
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
@@ -170,8 +209,12 @@ def closed_ids(rank_file: str, end: int) -> Callable[[pa.Array], list[np.ndarray
     """A function from texts to 16-bit ids, each text closed by ``end``; a null text counts as empty."""
 
     def read(texts: pa.Array) -> list[np.ndarray]:
-        parts = _slices(pa.RecordBatch.from_arrays([texts, texts], ["id", "text"]))
-        return [np.append(ids, end).astype(np.uint16) for part in parts for ids in encoder(rank_file)([t or "" for t in part.column(1).to_pylist()])]
+        found = []
+        for part in _slices(pa.RecordBatch.from_arrays([texts], ["text"]), ENCODED_CHARS):
+            ids, ends = encoder(rank_file)(part.column(0))
+            closed = np.insert(ids, ends[1:], end).astype(np.uint16)
+            found += np.split(closed, (ends[1:] + np.arange(1, len(ends)))[:-1])
+        return found
 
     return read
 
@@ -187,18 +230,13 @@ def decode_texts(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: s
     return encoded.withColumn(to, decode(ids_col))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with up to a million characters, or one longer text alone."""
-    sizes, first, total = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist(), 0, 0
+def _slices(batch: pa.RecordBatch, most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose last column has up to ``most`` characters, or one longer text alone."""
+    sizes, first, total = pc.fill_null(pc.utf8_length(batch.column(batch.num_columns - 1)), 0).to_pylist(), 0, 0
     for k, n in enumerate(sizes):
-        if k > first and total + n > SLICE_CHARS:
+        if k > first and total + n > most:
             yield batch.slice(first, k - first)
             first, total = k, 0
         total += n
     if first < len(sizes):
         yield batch.slice(first)
-
-
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*rows, np.empty(0, np.int32)]), pa.int32()))

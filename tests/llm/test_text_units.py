@@ -1,6 +1,7 @@
 """Shingle hashing, the minimal perfect hash, packing and the BPE codec against plain Python."""
 
 import os
+import random
 import re
 
 import numpy as np
@@ -59,12 +60,18 @@ def test_best_fit_loses_nothing_and_fills_rows():
 def test_bpe_agrees_with_tiktoken_and_round_trips():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     peer = tiktoken.Encoding("peer", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
-    texts = [t or "" for t in ODD] + [a + b + c for a in " \n\tx" for b in " \n,é" for c in " x.漢"]
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    rng = random.Random(3)
+    parts = [*spaces, *"'stmdab12éäß×÷жё漢.,!-—”…٣²_\x7f\x00😀", *" \n" * 20, "'ll", " a", "word"]
+    texts = [*ODD, *("".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000)), *(f"{c} a{c}, {c}" for c in spaces)]
     table = bpe.token_table(path)
-    for text, ids in zip(texts, bpe.encoder(path)(texts)):
+    data, rows = bpe.text_buffer(pa.array(texts))
+    found, ends = bpe.encoder(path)(pa.array(texts))
+    places = bpe.character_offsets(found, ends, data, rows, table[2])
+    for text, a, b in zip(texts, ends, ends[1:]):
+        text, ids = text or "", found[a:b]
         assert ids.tolist() == peer.encode_ordinary(text)
-        data = bpe.decode_ids(ids, table)
-        assert data.tobytes() == text.encode()
-        starts = bpe.character_offsets(ids, data, table[2])
-        places = [k for k, c in enumerate(text) for _ in c.encode()]
-        assert starts.tolist() == [places[b] for b in (np.cumsum(table[2][ids]) - table[2][ids]).tolist()]
+        assert bpe.decode_ids(ids, table).tobytes() == text.encode()
+        characters = [k for k, c in enumerate(text) for _ in c.encode()]
+        assert places[a:b].tolist() == [characters[b] for b in (np.cumsum(table[2][ids]) - table[2][ids]).tolist()]
+    assert [len(x) for x in bpe.encoder(path)(pa.array([], pa.string()))] == [0, 1]
