@@ -4,8 +4,9 @@ A history is a table of distinct digests with the document that wins each and th
 of its copies. It is split by digest into shards of a few thousand entries. Each shard is
 a minimal perfect hash: levels of bits in which every digest owns one bit, whose rank is
 its slot. A slot holds the full digest, the winner and the count. Any digest at all maps
-to some slot, so a lookup compares all 32 bytes. Rows whose digest the history holds take
-the slot's winner; the others are grouped among themselves.
+to some slot, so a lookup compares all 32 bytes. A table without a history of its own uses
+its earlier half as one: later rows are looked up in it, and those it doesn't hold are
+grouped among themselves.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from newsweave.llm.shingles import mix
 SHARD_DIGESTS = 2048
 PIECE_ROWS = 4096
 DIGEST_BYTES = 32
+NO_ID = -2 ** 63
 
 
 def text_digest(text: Column) -> Column:
@@ -92,14 +94,12 @@ def _look_up(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
 
 
 def digest_history(rows: DataFrame) -> DataFrame:
-    """The digests that rows (id, digest) hold more than once: digest, winner (largest id), copies."""
-    return (rows.groupBy("digest").agg(F.max("id").alias("winner"), F.count("*").alias("copies"))
-            .where("copies > 1"))
+    """The distinct digests of rows (id, digest): digest, winner (largest id), copies."""
+    return rows.groupBy("digest").agg(F.max("id").alias("winner"), F.count("*").alias("copies"))
 
 
-def resolve(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Winner and group size of every row (id, digest): from the history if it holds the
-    digest, else from the group that the rows themselves form.
+def look_up(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows (id, digest) with the winner and copies that a history holds for their digest, else nulls.
 
     A shard that many rows ask for is copied, and each copy serves a part of the rows, so
     a digest held by a large share of all rows doesn't meet in one task."""
@@ -107,16 +107,41 @@ def resolve(rows: DataFrame, history: DataFrame) -> DataFrame:
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard")
     rows = rows.select("id", "digest", shard)
     pieces = rows.groupBy("shard").agg(F.ceil(F.count("*") / PIECE_ROWS).cast("int").alias("pieces"))
-    index = history.select("digest", "winner", "copies", shard).groupBy("shard").applyInPandas(
+    index = history.select("digest", F.coalesce("winner", F.lit(NO_ID)).alias("winner"), "copies", shard).groupBy("shard").applyInPandas(
         _build_shard, "shard long, levels array<binary>, sizes array<int>, digests binary, winners array<long>, copies array<long>")
     index = cut(index.join(pieces, "shard").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))))
     asked = rows.join(pieces, "shard").withColumn(
         "piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
     found = cut(asked.groupBy("shard", "piece").cogroup(index.groupBy("shard", "piece")).applyInPandas(
         _look_up, "id long, digest binary, winner long, copies long"))
-    new = found.where("winner is null and copies is null").select("id", "digest")
-    groups = new.groupBy("digest").agg(F.max("id").alias("winner"), F.count("*").alias("copies"))
-    return found.where("copies is not null").unionByName(new.join(groups, "digest"))
+    return found.withColumn("winner", F.nullif("winner", F.lit(NO_ID)))
+
+
+def _from_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Winner and copies of rows whose digests are all in ``groups``; only groups of several rows are looked up."""
+    found, alone = look_up(rows, cut(groups.where("copies > 1"))), F.col("copies").isNull()
+    return found.select("id", "digest", F.when(alone, F.col("id")).otherwise(F.col("winner")).alias("winner"),
+                        F.coalesce("copies", F.lit(1)).alias("copies"))
+
+
+def resolve(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Winner and copies of every row (id, digest): from the history if it holds the digest,
+    else from the group that the rows themselves form."""
+    found = look_up(rows, history)
+    new = found.where("copies is null").select("id", "digest")
+    return found.where("copies is not null").unionByName(_from_groups(new, digest_history(new)))
+
+
+def resolve_within(rows: DataFrame) -> DataFrame:
+    """Winner and copies of every row (id, digest) in its own table. The half with the lower
+    ids is the history of the other, whose rows raise the winner and count of what they repeat."""
+    middle = rows.agg(F.percentile_approx("id", 0.5)).first()[0]
+    earlier = F.coalesce(F.col("id") <= F.lit(middle), F.lit(False))
+    history = cut(digest_history(rows.where(earlier)))
+    later = look_up(rows.where(~earlier), history).groupBy("digest").agg(
+        F.greatest(F.max("id"), F.max("winner")).alias("winner"), (F.count("*") + F.coalesce(F.max("copies"), F.lit(0))).alias("copies"))
+    groups = history.unionByName(later).groupBy("digest").agg(F.max("winner").alias("winner"), F.max("copies").alias("copies"))
+    return _from_groups(rows, groups)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -125,12 +150,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per input row: id_col, keep_id (id of the row that stays, the largest
     of its group), group_size, kept, text_sha256. A null text counts as empty. Rows without
-    an id never stay beside one that has an id. ``history`` (digest, winner, copies) may
-    come from earlier runs, and then its winners stay; by default it is what ``docs``
-    repeats. Other columns of ``docs`` are not read.
+    an id never stay beside one that has an id; where no copy has one, all stay. ``history``
+    (digest, winner, copies) may come from earlier runs, and then its winners stay. Other
+    columns of ``docs`` are not read.
     """
     rows = cut(docs.select(F.col(id_col).cast("long").alias("id"), F.unhex(text_digest(F.col(text_col))).alias("digest")))
-    history = cut(digest_history(rows)) if history is None else history
-    return resolve(rows, history).select(
+    found = resolve_within(rows) if history is None else resolve(rows, history)
+    return found.select(
         F.col("id").alias(id_col), F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"),
         F.col("id").eqNullSafe(F.col("winner")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
