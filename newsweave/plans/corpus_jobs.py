@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from newsweave.functions.text import canonical_subject, tokenize, word_count
 from newsweave.operators.corpus import (ARTICLE_COLUMNS, box_summary, filter_max_words, union_corpora,
                                         with_content, top_words)
-from newsweave.operators.feed import seeded_positions, validate_feed
+from newsweave.operators.feed import validate_feed
 from newsweave.operators.messages import decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, add_normalized
-from newsweave.operators.sampling import holdout_quotas
-from newsweave.session import job_folder, spread
+from newsweave.operators.sampling import mark_holdout
+from newsweave.session import checkpoint_root, job_folder, spread
 from newsweave.sources.tables import read_articles_csv, read_feed_tsv, table, write_csv
 
 
@@ -175,22 +175,11 @@ def published_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("row_no", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"), "first_ts")
 
 
-def split_corpus(corpus: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Mark every corpus row 'train' or 'test' with exact per-class quotas.
-
-    Rows are ranked within their class in a seeded random order (see seeded_positions),
-    and the first quota rows of each class are test rows."""
-    quotas = holdout_quotas(corpus, "label", test_share)
-    ranked = seeded_positions(corpus, ["label", "content"], seed, group="label")
-    return (ranked.join(F.broadcast(quotas), "label")
-            .withColumn("part", F.when(F.col("position") < F.col("quota"), "test").otherwise("train"))
-            .drop("quota", "position"))
-
-
 def stratified_holdout_split(spark: SparkSession, data_dir: str, seed: int = 42,
                              out_dir: str | None = None) -> DataFrame:
     """Rows per class and part of the 80/20 split; the marked corpus is written too."""
-    marked = split_corpus(clean_corpus(spark, data_dir).select("label", "content"), 0.2, seed)
+    checkpoint_root(spark)
+    marked = mark_holdout(clean_corpus(spark, data_dir).select("label", "content"), "label", 0.2, seed)
     target = out_dir or job_folder(spark, "holdout_split")
     marked.write.mode("errorifexists").partitionBy("part").parquet(target)
     saved = spark.read.parquet(target)
