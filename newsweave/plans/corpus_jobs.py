@@ -99,12 +99,15 @@ def corpus_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot numbers of content word counts before and after the 850-word filter."""
+    """Box-plot numbers of content word counts before and after the 850-word filter.
+
+    A stage without articles has no quartiles and counts of 0."""
     lists = WordLists.load(spark, data_dir)
     merged = with_content(spread(_articles(spark, data_dir).select("title", "text")), lists)
     staged = merged.select(F.explode(F.when(F.col("content_words") < 850, F.array(F.lit("before"), F.lit("after")))
                                      .otherwise(F.array(F.lit("before")))).alias("stage"), "content_words")
-    out = box_summary(staged, "content_words", ["stage"])
+    stages = spark.createDataFrame([("before",), ("after",)], "stage string")
+    out = stages.join(box_summary(staged, "content_words", ["stage"]), "stage", "left").na.fill(0, ["n", "outliers"])
     return out.select("stage", F.col("n").cast("long"), "q1", "median", "q3",
                       F.col("low").cast("long"), F.col("high").cast("long"), F.col("outliers").cast("long"))
 

@@ -101,17 +101,18 @@ def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True by predicted class of labelled feed rows per model, zero cells included."""
-    return confusion_matrix(labelled_scores(spark, data_dir), "model")
+    return confusion_matrix(labelled_scores(spark, data_dir), "model", table(spark, data_dir, "classifier_weights"))
 
 
 def feed_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class, accuracy, macro and weighted rows of each model on labelled feed rows."""
-    return classification_report(labelled_scores(spark, data_dir), "model")
+    return classification_report(labelled_scores(spark, data_dir), "model", table(spark, data_dir, "classifier_weights"))
 
 
 def evaluate_feed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct count, total and accuracy of each model on labelled feed rows."""
-    counts = outcome_counts(labelled_scores(spark, data_dir), ["model"])
+    models = table(spark, data_dir, "classifier_weights").select("model").distinct()
+    counts = models.join(outcome_counts(labelled_scores(spark, data_dir), ["model"]), "model", "left").na.fill(0, ["correct", "n"])
     return counts.select("model", F.col("correct").cast("long").alias("correct"),
                          F.col("n").cast("long").alias("total"),
                          ratio(F.col("correct"), F.col("n")).alias("accuracy"))
