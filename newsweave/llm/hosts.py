@@ -54,15 +54,28 @@ def leaning(groups: DataFrame) -> tuple[float, float]:
     return mean, min(max(1 / max(share, 1e-4) - 1, 0.5), 10_000.0)
 
 
-def host_reputation(pages: DataFrame, deviations: float = 1.64) -> DataFrame:
+def suffix_size(parts: Column, suffixes: Sequence[str]) -> Column:
+    """How many labels of a host its suffix has: those of the longest listed one that fits, else 1."""
+    size = F.lit(1)
+    for labels in sorted({name.count(".") + 1 for name in suffixes}):
+        names = [name for name in suffixes if name.count(".") + 1 == labels]
+        fits = F.when(F.size(parts) >= labels, F.array_join(F.slice(parts, -labels, labels), ".").isin(names)).otherwise(False)
+        size = F.when(fits, labels).otherwise(size)
+    return size
+
+
+def host_reputation(pages: DataFrame, deviations: float = 1.64, suffixes: Sequence[str] = ()) -> DataFrame:
     """Posterior of bad outcomes for every host of ``pages`` (host, bad: boolean, null if not judged).
 
     Returns host, n, bad_rate (posterior mean) and bad_bound, which the true rate exceeds
-    with a probability of about 95% at 1.64 deviations."""
+    with a probability of about 95% at 1.64 deviations. ``suffixes`` lists public suffixes of
+    several labels, such as ``co.uk``; a registered domain has one label more than its suffix."""
     parts = F.split("host", r"\.")
+    size = suffix_size(parts, suffixes)
+    last = lambda n: F.array_join(F.slice(parts, -n, n), ".")
     hosts = cut(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
-                .withColumn("suffix", F.element_at(parts, -1))
-                .withColumn("domain", F.when(F.size(parts) > 1, F.array_join(F.slice(parts, -2, 2), ".")).otherwise(F.col("host"))))
+                .withColumn("suffix", last(size))
+                .withColumn("domain", F.when(F.size(parts) > size, last(size + 1)).otherwise(F.col("host"))))
     total = lambda *by: hosts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes, domains = total("suffix"), total("suffix", "domain")
     mean, k = leaning(suffixes)
@@ -76,13 +89,13 @@ def host_reputation(pages: DataFrame, deviations: float = 1.64) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url",
-               bad_col: str | None = None, most_bad: float = 0.5) -> DataFrame:
+               bad_col: str | None = None, most_bad: float = 0.5, suffixes: Sequence[str] = ()) -> DataFrame:
     """Allow or block every URL.
 
     A fitting rule decides. Other pages are blocked if their host's rate of bad outcomes
     surely exceeds ``most_bad``. Outcomes come from ``bad_col`` (boolean or null); without
-    it, a page that a rule blocks is a bad one and every other page a good one. Returns one row per input row:
-    id_col, host, path, rule, verdict, bad_rate. A null URL or one without ``://`` has an
+    it, a page that a rule blocks is a bad one and every other page a good one. ``suffixes`` as in
+    host_reputation. Returns one row per input row: id_col, host, path, rule, verdict, bad_rate. A null URL or one without ``://`` has an
     empty host and path and is judged as the host '' is. Other columns are not read.
     """
     outcome = F.col(bad_col) if bad_col else F.lit(None).cast("boolean")
@@ -94,7 +107,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     ruled = ruled.withColumn("said", said)
     if not bad_col:
         ruled = ruled.withColumn("bad", F.col("said").eqNullSafe("block"))
-    known = host_reputation(ruled)
+    known = host_reputation(ruled, suffixes=suffixes)
     return ruled.join(known, "host").select(
         id_col, "host", "path", "rule",
         F.coalesce("said", F.when(F.col("bad_bound") > most_bad, "block").otherwise("allow")).alias("verdict"), "bad_rate")

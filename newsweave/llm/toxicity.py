@@ -167,6 +167,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndar
     return w
 
 
+UNLABELLED_LOGIT = -10.0
+
+
 class ToxicityModel(NamedTuple):
     """A lexicon and the weights of text_features, the intercept last."""
 
@@ -176,7 +179,8 @@ class ToxicityModel(NamedTuple):
 
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic",
                  sample_rows: int = 20_000, least_docs: int = 5, least_odds: float = 4.5, most: int = 2000) -> ToxicityModel:
-    """Learn from labelled rows (text, 0 or 1); rows without a label don't count.
+    """Learn from labelled rows (text, 0 or 1); rows without a label don't count. Without any
+    labelled row nothing is known to be toxic, and every text scores close to 0.
 
     ``sample_rows`` bounds the rows read for it, ``most`` the lexicon."""
     rows = cut(labelled_sample(labelled.where(F.col(toxic_col).isin(0, 1)), id_col, sample_rows).select(id_col, text_col, toxic_col))
@@ -189,6 +193,8 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     got = rows.select(features(text_col).alias("x"), F.col(toxic_col).alias("y")).toPandas()
     x = np.array(got["x"].tolist(), float).reshape(-1, FEATURES)
+    if not len(x):
+        return ToxicityModel([], np.array([0.0] * FEATURES + [UNLABELLED_LOGIT]))
     return ToxicityModel(lexicon, fit_logistic(x, got["y"].to_numpy(float)))
 
 
