@@ -90,7 +90,8 @@ class Encoder:
     Texts are cut where a match of the split pattern starts. Arrow finds the distinct parts
     of many texts, the library encodes those that are new, and NumPy puts the ids in order."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = MEMO_PARTS):
+        self.remembered = remembered
         self.tokenizer = build_tokenizer(ranks)
         self.words = Tokenizer(self.tokenizer.model)
         self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -132,7 +133,7 @@ class Encoder:
         cuts = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
         parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         distinct = parts.dictionary.to_pylist()
-        if len(self.places) > MEMO_PARTS:
+        if len(self.places) > self.remembered:
             self._forget()
         new = [part for part in distinct if part not in self.places]
         if new:
@@ -152,10 +153,10 @@ def text_buffer(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """The encoder of a rank file, one per worker process."""
+def encoder(path: str, remembered: int = MEMO_PARTS) -> Encoder:
+    """The encoder of a rank file, one per worker process, which remembers about so many parts."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(read_ranks(path))
+    return Encoder(read_ranks(path), remembered)
 
 
 @lru_cache(maxsize=2)
@@ -191,9 +192,9 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
     executor. Rows stay as they are, repeated ones too; other columns are not read."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all, lengths = encoder(rank_file), token_table(rank_file)[2]
+        encode_all, lengths = encoder(rank_file, MEMO_PARTS // 2), token_table(rank_file)[2]
         for batch in batches:
-            for part in _slices(batch, ENCODED_CHARS):
+            for part in _slices(batch):
                 ids, ends = encode_all(part.column(1))
                 data, rows = text_buffer(part.column(1))
                 starts = character_offsets(ids, ends, data, rows, lengths)
