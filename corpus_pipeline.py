@@ -13,15 +13,21 @@ from newsweave.llm.common import cut
 from newsweave.llm.queries import rank_file
 from newsweave.sources.tables import table
 
+FILE_BITS = 40
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own, ``row``, fixed in a written table.
+    """The documents of a written table with a number of their own, ``row``: file and place in it.
 
     Stages decide on rows by this number, so documents without an id, or with one that others
-    have too, are treated like all others."""
-    return cut(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()))
+    have too, are treated like all others. It is the same at every reading, so the texts need not
+    be written again; only documents that are not in files yet are."""
+    docs = docs if docs.inputFiles() else cut(docs.select(*COLUMNS))
+    placed = docs.select(*COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    return placed.join(F.broadcast(numbers), "_file").select(*COLUMNS, (F.shiftleft("_number", FILE_BITS) + F.col("_place")).alias("row"))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,14 @@ def test_copies_go_and_texts_that_share_an_id_stay(spark):
     assert sum(near.values()) == once.count() - 1 and sum(near[t] for t in (long_text, long_text + " end")) == 1
 
 
+def test_numbers_of_a_written_table(spark, monkeypatch):
+    """Each row has its own number, the same at every reading, and texts are not written again."""
+    rows = pipeline.cut(docs(spark, [(None, f"text {k}", "en", "a") for k in range(90)]).repartition(4))
+    monkeypatch.setattr(pipeline, "cut", None)
+    numbers = {r.text: r.row for r in pipeline.numbered(rows).collect()}
+    assert len(set(numbers.values())) == 90 and numbers == {r.text: r.row for r in pipeline.numbered(rows).repartition(3).collect()}
+
+
 def test_mix_takes_whole_rows_whatever_their_ids(spark):
     rows = [(None if k % 2 else 5, f"{source} number {k} has some words", "en", source) for source, n in (("a", 40), ("b", 40), (None, 10)) for k in range(n)]
     got = texts(pipeline.mix_sources(spark, docs(spark, rows + [(5, None, "en", "a")]), ""))
