@@ -43,9 +43,10 @@ def earlier_alike(forms: DataFrame, depth: int, percent: int) -> DataFrame:
     NEIGHBOURS + 1 lines of a leaf are all compared with each other. A larger leaf is sorted
     ORDERS times, by the tokens from another place on, and each line is compared with its
     NEIGHBOURS on both sides. Who has joined a template leaves, and the rest of a large leaf
-    meets again until nobody joins, so the work grows with the lines and not with their pairs.
+    meets again until nobody joins. Who is left then is compared with every line that could agree
+    (see ``exactly_alike``), so no line is missed.
     """
-    joined = None
+    joined, every = None, forms
     while True:
         sizes = forms.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
         large = F.col("n") > NEIGHBOURS + 1
@@ -63,8 +64,28 @@ def earlier_alike(forms: DataFrame, depth: int, percent: int) -> DataFrame:
         joined = pairs if joined is None else joined.unionByName(pairs)
         again = found.where("large").select("leaf").distinct()
         if again.isEmpty():
-            return joined
+            break
         forms = cut(forms.join(again, "leaf", "semi").join(pairs, "whole", "anti"))
+    sizes = every.groupBy("leaf").agg(F.count("*").alias("n"), F.min("first").alias("low")).where(F.col("n") > NEIGHBOURS + 1)
+    left = cut(every.join(sizes, "leaf").where("first > low").join(joined, "whole", "anti").select(*every.columns))
+    return joined.unionByName(exactly_alike(left, every.join(left.select("leaf").distinct(), "leaf", "semi"), percent))
+
+
+def exactly_alike(lines: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """(whole, earliest) of each of ``lines`` that agrees with one of an earlier document in ``others``.
+
+    Two lines that may differ in d places share one of their d + 1 rarest tokens, wherever tokens
+    are put in one order of frequency. So lines are compared only if they share such a token."""
+    placed = others.select("leaf", "whole", F.size("tokens").alias("length"), F.posexplode("tokens").alias("at", "token"))
+    counts = placed.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
+    differ = F.floor(F.col("length") * (100 - percent) / 100).cast("int")
+    ranked = placed.join(counts, ["leaf", "at", "token"]).groupBy("leaf", "whole", "length").agg(F.sort_array(F.collect_list(F.struct("n", "at", "token"))).alias("order"))
+    rare = cut(ranked.select("whole", F.explode(F.slice("order", F.lit(1), differ + 1)).alias("key")).join(others, "whole"))
+    mine = rare.join(lines.select("whole"), "whole", "semi").select("leaf", "key", "whole", F.col("first").alias("own"), F.col("tokens").alias("words"))
+    theirs = rare.select(F.col("leaf").alias("in"), F.col("key").alias("by"), "first", "tokens")
+    alike = (F.col("first") < F.col("own")) & agree(F.col("words"), F.col("tokens"), percent)
+    near = mine.join(theirs, (F.col("leaf") == F.col("in")) & (F.col("key") == F.col("by")) & alike)
+    return near.groupBy("whole").agg(F.min("first").alias("earliest"))
 
 
 def with_first(keyed: DataFrame, again: DataFrame, most: int) -> DataFrame:
@@ -93,8 +114,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     forms = cut(keyed.groupBy("leaf", "whole").agg(F.min(F.struct("id", "version", "at")).alias("place"), F.max("id").alias("last"), F.count("*").alias("n")))
     shared = forms.groupBy("leaf").agg(F.min("place.id").alias("low"), F.max("place.id").alias("high")).where("low < high").select("leaf")
     wanted = forms.join(shared, "leaf").groupBy("place.id", "place.version").agg(F.collect_list(F.struct("place.at", "leaf", "whole")).alias("wanted"))
-    read = (own.join(wanted, ["id", "version"]).withColumn("lines", F.split("text", "\n")).select("id", "lines", F.explode("wanted").alias("w"))
-            .select("w.leaf", "w.whole", F.col("id").alias("first"), tokens_of(F.col("lines")[F.col("w.at")]).alias("tokens")))
+    # The lines are picked before the explode, so that no row carries the whole document.
+    picked = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda w: F.struct(w["leaf"].alias("leaf"), w["whole"].alias("whole"), lines[w["at"]].alias("line"))))
+    read = (own.join(wanted, ["id", "version"]).select("id", F.explode(picked[0]).alias("w"))
+            .select("w.leaf", "w.whole", F.col("id").alias("first"), tokens_of(F.col("w.line")).alias("tokens")))
     alike = earlier_alike(cut(read.withColumn("tokens", F.transform("tokens", lambda t: F.hash(t))).dropDuplicates(["whole"])), depth, percent)
     again = cut(forms.join(alike.groupBy("whole").agg(F.min("earliest").alias("earliest")), "whole", "left")
                 .select("whole", "last", "n", F.coalesce("earliest", "place.id").alias("first")).where("first != last").drop("last"))
