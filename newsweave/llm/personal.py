@@ -32,8 +32,8 @@ MOST_GROUPS = 7
 CUES = [re.compile(p, re.I) for p in (r"mail|contact|write|kontakt|correo", r"\bip\b|server|host|addr", r"card|visa|credit|karte|carte|tarjeta",
                                       r"phone|\btel|call|mobile|fax|anruf|llama")]
 CUE_WIDTH = 30
-TRAINING_ROWS = 50_000
 PRECISION = 0.99
+SCORE_STEPS = 10_000
 SPAN = "kind: int, start: int, end: int"
 RESULT = f"base array<struct<{SPAN}>>, candidates array<struct<{SPAN}, free: boolean, label: int, features: array<double>>>"
 
@@ -186,27 +186,27 @@ class SpanModel:
         return scored.withColumn("score", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
-def fit_spans(spans: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION) -> SpanModel | None:
-    """Learn from labelled spans (kind, features, label) what personal data look like.
+def fit_spans(spans: DataFrame, precision: float = PRECISION) -> SpanModel | None:
+    """Learn from all labelled spans (kind, features, label) what personal data look like.
 
-    About ``training_rows`` spans, chosen by hash, are used: three quarters for the trees, the
-    rest to set each kind's threshold, the lowest score above which the wanted share is right.
-    A kind without such a score adds nothing. Without both labels there is no model."""
-    labelled = spans.where(F.col("label").isNotNull())
-    total = labelled.count()
-    pick = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(1_000_000))
-    chosen = cut(labelled.where(pick < 1_000_000 * min(1.0, training_rows / max(total, 1))).select("kind", "label", "features", (pick % 4 == 0).alias("check")))
-    if chosen.where(~F.col("check")).agg(F.count_distinct("label")).first()[0] < 2:
+    Three quarters of them, chosen by hash, train the trees. The rest set each kind's threshold:
+    the lowest score, in SCORE_STEPS steps, above which the wanted share is right. They are counted
+    per step, so what reaches the driver doesn't grow with the spans. A kind without such a score
+    adds nothing. Without both labels there is no model."""
+    check = F.pmod(F.xxhash64("row", "start", "end", "kind"), F.lit(4)) == 0
+    labelled = cut(spans.where(F.col("label").isNotNull()).select("kind", "label", "features", check.alias("check")))
+    training = labelled.where(~F.col("check"))
+    if training.agg(F.count_distinct("label")).first()[0] < 2:
         return None
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=7).fit(
-        chosen.where(~F.col("check")).select("label", array_to_vector("features").alias("features")))
+        training.select("label", array_to_vector("features").alias("features")))
     model, least = SpanModel(trees, {}), {}
-    held = model.score(chosen.where("check")).select("kind", "score", "label").toPandas().sort_values("score", ascending=False)
-    for kind, part in held.groupby("kind"):
-        groups = part.groupby("score", sort=False)["label"].agg(["sum", "count"]).cumsum()
-        good = groups.index[(groups["sum"] >= precision * groups["count"]).to_numpy()]
+    steps = model.score(labelled.where("check")).groupBy("kind", F.floor(F.col("score") * SCORE_STEPS).alias("step")).agg(
+        F.sum("label").alias("right"), F.count("*").alias("n")).toPandas().sort_values("step", ascending=False)
+    for kind, part in steps.groupby("kind"):
+        good = part["step"][part["right"].cumsum() >= precision * part["n"].cumsum()]
         if len(good):
-            least[int(kind)] = max(0.5, float(good.min()))
+            least[int(kind)] = max(0.5, int(good.min()) / SCORE_STEPS)
     model.least = least
     return model
 
@@ -222,8 +222,7 @@ def _best_apart(spans):
     return [{"kind": kind, "start": start, "end": end} for start, end, kind in taken]
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = TRAINING_ROWS,
-                  precision: float = PRECISION) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = PRECISION) -> DataFrame:
     """Find personal data in texts: id_col and spans, an array of (start, kind, end, plain).
 
     Values in their usual form always count (``plain`` is true). Boosted trees that learn from
@@ -234,7 +233,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     other columns are not read."""
     rows = cut(find_candidates(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
     spans = rows.select("row", F.inline("candidates"))
-    model = fit_spans(spans, training_rows, precision)
+    model = fit_spans(spans, precision)
     plain = F.transform("base", lambda s: F.struct(s["start"], s["kind"], s["end"], F.lit(True).alias("plain")))
     if model and model.least:
         enough = F.lit(False)

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from newsweave.llm import personal, queries
 
 
@@ -62,6 +64,20 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     assert personal.personal_data(docs.limit(0)).count() == 0
 
 
+def test_trees_learn_from_every_labelled_span(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, spans):
+        raise Seen(spans.count())
+
+    monkeypatch.setattr(personal.GBTClassifier, "fit", fit)
+    spans = spark.range(120_000).selectExpr("id row", "0 start", "9 end", "int(id % 4) kind", "int(id % 2) label", "array(double(id)) features")
+    with pytest.raises(Seen) as seen:
+        personal.fit_spans(spans)
+    assert abs(seen.value.args[0] - 90_000) < 1000
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([("é ann@example.com, 10.0.0.1!", [("email", 2, 17), ("ip", 19, 27)]), (None, []), ("none", None)],
                                  "text string, spans array<struct<kind: string, start: int, end: int>>")
