@@ -15,7 +15,8 @@ from newsweave.session import send_with_jobs
 send_with_jobs(__name__)
 
 # Offsets of one topic partition that share a state; a busy partition is spread over many tasks.
-BLOCK_OFFSETS = 1 << 16
+# A Python worker holds all records of a block that a micro-batch brings, so blocks are small.
+BLOCK_OFFSETS = 1 << 12
 STATE = "starts array<long>, ends array<long>"
 
 
@@ -49,7 +50,7 @@ def _let_new_through(key: tuple, frames: Iterator[pd.DataFrame], state: GroupSta
 def first_time(stream: DataFrame) -> DataFrame:
     """The records of a stream, each (topic, kafka_partition, kafka_offset) once.
 
-    The state has one list of ranges for every 65,536 offsets of a partition, so it grows with the
+    The state has one list of ranges for every 4,096 offsets of a partition, so it grows with the
     gaps between the offsets seen, not with the records, and late or repeated records are told
     apart however old they are. Record times pass as whole numbers and keep their exact value."""
     rows = stream.withColumns({"kafka_ts": F.unix_micros("kafka_ts"), "_block": F.floor(F.col("kafka_offset") / BLOCK_OFFSETS)})
@@ -61,7 +62,7 @@ def first_time(stream: DataFrame) -> DataFrame:
 def offset_ranges(records: DataFrame) -> DataFrame:
     """The offsets of stored records as ranges: topic, kafka_partition, from_offset, until_offset.
 
-    Ranges end at blocks of 65,536 offsets, so no task sorts a whole topic partition."""
+    Ranges end at blocks of 4,096 offsets, so no task sorts a whole topic partition."""
     block = ["topic", "kafka_partition", "_block"]
     offsets = records.select("topic", "kafka_partition", "kafka_offset").distinct().withColumn("_block", F.floor(F.col("kafka_offset") / BLOCK_OFFSETS))
     island = F.col("kafka_offset") - F.row_number().over(Window.partitionBy(*block).orderBy("kafka_offset"))

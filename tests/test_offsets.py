@@ -23,3 +23,8 @@ def test_ranges_of_stored_records(spark):
     got = offset_ranges(spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long"))
     want = [(65_000, 65_536), (65_536, 66_000), (70_000, 70_001), (70_002, 70_003)]
     assert sorted(map(tuple, got.collect())) == [("t", p, a, b) for p in (0, 1) for a, b in want]
+
+
+def test_a_state_covers_few_records(spark):
+    got = offset_ranges(spark.range(10_000).selectExpr("'t' topic", "0 kafka_partition", "id kafka_offset"))
+    assert max(r.until_offset - r.from_offset for r in got.collect()) <= 4096
