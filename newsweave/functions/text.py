@@ -55,11 +55,15 @@ def vector_words(norm: Column) -> Column:
 
 
 def unigrams_and_bigrams(words: Column) -> Column:
-    """Every word, then every pair of consecutive words joined by one space."""
-    pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    bigrams = F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs),
-                         lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, bigrams)
+    """Every word, then every pair of consecutive words joined by one space.
+
+    A lambda binds the words, so that they are found once per row and not for every use."""
+    def both(found: Column) -> Column:
+        pairs = F.greatest(F.size(found) - 1, F.lit(0))
+        return F.concat(found, F.zip_with(F.slice(found, 1, pairs), F.slice(found, 2, pairs),
+                                          lambda a, b: F.concat(a, F.lit(" "), b)))
+
+    return F.transform(F.array(words), both)[0]
 
 
 def document_terms_of(norm: Column) -> Column:

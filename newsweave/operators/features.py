@@ -9,11 +9,12 @@ network is one small row per document and term pair, or per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsweave.functions.text import document_terms_of
-from newsweave.sources.tables import MAX_RESOURCE_ROWS
+from newsweave.operators.normalize import in_list
+from newsweave.sources.tables import MAX_RESOURCE_ROWS, bounded_rows
 
 
 _SIZES: dict = {}
@@ -120,8 +121,24 @@ def linear_scores(docs: DataFrame, key: str | list[str], norm_col: str, vocab: D
                          (F.col("score") > 0).cast("int").alias("prediction"))
 
 
+def known_terms(terms: str, vocab: DataFrame, limit: int = MAX_RESOURCE_ROWS) -> Column | None:
+    """The terms of an array column that the vectoriser knows, repeats kept, by a hash-set lookup
+    inside the row; None for a vectoriser of more than ``limit`` terms."""
+    try:
+        words = tuple(r[0] for r in bounded_rows(vocab.select("term"), "vectoriser", limit) if r[0] is not None)
+    except ValueError:
+        return None
+    return F.expr(f"filter({terms}, t -> {in_list('t', words)})")
+
+
 def known_term_coverage(docs: DataFrame, key: str, norm_col: str, vocab: DataFrame) -> DataFrame:
-    """(key, n_terms, n_known): all term occurrences and those the vectoriser knows."""
+    """(key, n_terms, n_known): all term occurrences and those the vectoriser knows.
+
+    They are counted inside the row; only a vectoriser beyond the size bound is joined."""
+    known = known_terms("_terms", vocab)
+    if known is not None:
+        return docs.select(key, document_terms_of(F.col(norm_col)).alias("_terms")).select(
+            key, F.size("_terms").cast("long").alias("n_terms"), F.size(known).cast("long").alias("n_known"))
     counts = term_counts(docs, key, norm_col)
     terms = checked_broadcast(vocab.select("term").distinct(), "vectoriser")
     flagged = counts.join(terms.withColumn("known", F.lit(True)), "term", "left")

@@ -86,7 +86,7 @@ def _quote(word: str) -> str:
     return "'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _in_list(var: str, words: tuple[str, ...]) -> str:
+def in_list(var: str, words: tuple[str, ...]) -> str:
     """SQL membership test; a long literal IN list is planned as a hash-set lookup."""
     if not words:
         return "false"
@@ -109,7 +109,7 @@ def _shortest_sql(arr: str) -> str:
 
 def _lemma_sql(t: str, lists: WordLists) -> str:
     forms = tuple(f for f, _ in lists.exceptions)
-    is_form = _in_list(t, forms)
+    is_form = in_list(t, forms)
     if forms:
         pairs = ", ".join(f"{_quote(f)}, array({', '.join(_quote(v) for v in ls)})" for f, ls in lists.exceptions)
         listed = f"try_element_at(map({pairs}), {t})"
@@ -119,8 +119,8 @@ def _lemma_sql(t: str, lists: WordLists) -> str:
              f"ELSE concat(array({t}), {_rewrites_sql(t, 'r0')}) END")
     second = (f"CASE WHEN {is_form} THEN CAST(array() AS ARRAY<STRING>) "
               f"ELSE flatten(transform({_rewrites_sql(t, 'r1')}, r2 -> {_rewrites_sql('r2', 'r3')})) END")
-    found = (f"coalesce({_shortest_sql(f'filter({first}, c1 -> {_in_list("c1", lists.lexicon)})')}, "
-             f"{_shortest_sql(f'filter({second}, c2 -> {_in_list("c2", lists.lexicon)})')}, {t})")
+    found = (f"coalesce({_shortest_sql(f'filter({first}, c1 -> {in_list("c1", lists.lexicon)})')}, "
+             f"{_shortest_sql(f'filter({second}, c2 -> {in_list("c2", lists.lexicon)})')}, {t})")
     # Tokens with no applicable rule and no exception entry are their own lemma.
     return f"CASE WHEN endswith({t}, 's') OR endswith({t}, 'men') OR {is_form} THEN {found} ELSE {t} END"
 
@@ -130,7 +130,7 @@ def _kept_sql(src: str, lists: WordLists) -> str:
     tokens = f"regexp_extract_all({chars}, r'{TOKEN_PATTERN}', 0)"
     if not lists.stop_words:
         return tokens
-    return f"filter({tokens}, s -> NOT {_in_list('s', lists.stop_words)})"
+    return f"filter({tokens}, s -> NOT {in_list('s', lists.stop_words)})"
 
 
 def _column_sql(col: str) -> str:

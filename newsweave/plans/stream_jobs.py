@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsweave.operators.features import checked_broadcast, term_counts
+from newsweave.operators.features import checked_broadcast, known_terms, term_counts
 from newsweave.operators.messages import RECORD_KEY, clean_records, decode_records, dedupe_records
 from newsweave.operators.normalize import WordLists, add_normalized
 from newsweave.plans.feed_jobs import publish_feed_messages
@@ -134,8 +134,8 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     valid landed messages that contain it, and their difference.
 
     A term whose stream share moves far from its training share signals that the
-    vectoriser and classifiers are going stale. Document counts come from in-row term
-    counts and a broadcast join with the vectoriser, reduced by partial aggregates."""
+    vectoriser and classifiers are going stale. Terms that the vectoriser doesn't know go
+    inside the row; the others are counted by partial aggregates."""
     from newsweave.functions.text import document_terms_of
     from newsweave.plans.corpus_jobs import clean_corpus
 
@@ -144,13 +144,15 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # '' can never be a term (words have two or more characters), so one '' per document
     # counts the documents in the same aggregate that counts documents per term.
     marked = checked_broadcast(vocab.unionByName(spark.createDataFrame([("",)], "term string")), "vectoriser")
+    known = known_terms("_terms", vocab)
     corpus = clean_corpus(spark, data_dir, lists)
     recs = clean_records(decode_records(dedupe_records(table(spark, data_dir, "news_messages")))).filter("valid")
     msgs = add_normalized(spread(recs, "kafka_offset").select("clean_text"), {"norm": "clean_text"}, lists)
 
     def shares(docs: DataFrame, col: str, name: str) -> DataFrame:
-        terms = F.concat(F.array(F.lit("")), F.array_distinct(document_terms_of(F.col(col))))
-        df = docs.select(F.explode(terms).alias("term")).join(marked, "term") \
+        found = docs.select(document_terms_of(F.col(col)).alias("_terms"))
+        terms = F.concat(F.array(F.lit("")), F.array_distinct("_terms" if known is None else known))
+        df = found.select(F.explode(terms).alias("term")).join(marked, "term") \
             .groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
         n = df.filter(F.col("term") == "").select(F.col("_df").alias("_n"))
         return df.filter(F.col("term") != "").crossJoin(F.broadcast(n)) \
