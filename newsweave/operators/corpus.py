@@ -42,8 +42,12 @@ def with_content(df: DataFrame, lists: WordLists) -> DataFrame:
 
 
 def filter_max_words(df: DataFrame, limit: int = MAX_CONTENT_WORDS) -> DataFrame:
-    """Rows with strictly fewer than `limit` content words."""
-    return df.filter(F.col("content_words") < limit)
+    """Rows with strictly fewer than `limit` content words.
+
+    Spark would move a plain filter below the normalising and normalise every text twice, once
+    to filter and once for the result. A row in an array that may be emptied is made only once."""
+    row = F.array(F.struct(*[df[c] for c in df.columns]))
+    return df.select(F.inline(F.filter(row, lambda r: r["content_words"] < limit)))
 
 
 def box_summary(df: DataFrame, value: str, keys: list[str]) -> DataFrame:

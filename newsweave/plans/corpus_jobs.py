@@ -24,7 +24,7 @@ def clean_corpus(spark: SparkSession, data_dir: str, lists: WordLists | None = N
     """(label, content, content_words) for every article row under 850 content words."""
     lists = lists or WordLists.load(spark, data_dir)
     merged = spread(_articles(spark, data_dir).select("label", "title", "text"))
-    return filter_max_words(with_content(merged, lists)).select("label", "content", "content_words")
+    return filter_max_words(with_content(merged, lists).select("label", "content", "content_words"))
 
 
 def load_raw_files(spark: SparkSession, fake_csv: str, true_csv: str, feed_tsv: str) -> DataFrame:

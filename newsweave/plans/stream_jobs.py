@@ -154,9 +154,9 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         terms = F.concat(F.array(F.lit("")), F.array_distinct("_terms" if known is None else known))
         df = found.select(F.explode(terms).alias("term")).join(marked, "term") \
             .groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
-        n = df.filter(F.col("term") == "").select(F.col("_df").alias("_n"))
-        return df.filter(F.col("term") != "").crossJoin(F.broadcast(n)) \
-            .select("term", (F.col("_df") / F.col("_n")).alias(name))
+        # The window holds one row per vectoriser term; a join would count all documents twice.
+        n = F.max(F.when(F.col("term") == "", F.col("_df"))).over(Window.partitionBy())
+        return df.withColumn("_n", n).filter(F.col("term") != "").select("term", (F.col("_df") / F.col("_n")).alias(name))
 
     c = shares(corpus, "content", "corpus_share")
     s = shares(msgs, "norm", "stream_share")
