stream_score_messages: score each text in one pass

Symptom: The scoring stream spent 3,585 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: The plan of a micro-batch read its records three times: to count terms, to keep documents without known terms, and to join texts and labels back to the scores. Each time decoded, cleaned and normalised them again.
Fix: Documents without known terms keep a row of nulls from the same pass, and the record's time, label and short text travel in the scores' key, so the union and the join are gone. Terms that the model doesn't know are dropped before they are sorted and counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 722 s, shuffle 0.80 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 270 -> 202 MB; at 6 GB of input CPU 5298 -> 1882 s, shuffle 4.80 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 271 -> 202 MB; with hot keys, at 1 GB of input CPU 1285 -> 740 s, shuffle 0.80 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 270 -> 202 MB.

@@ -37,21 +37,27 @@ def checked_broadcast(df: DataFrame, what: str, limit: int = MAX_RESOURCE_ROWS)
 # array and the start positions so each is computed once per row.
 _RUN_LENGTH_SQL = (
     "CASE WHEN size(_terms) = 0 THEN CAST(array() AS ARRAY<STRUCT<term: STRING, n: BIGINT>>) ELSE "
-    "transform(array(array_sort(_terms)), s -> "
+    "transform(array(sort_array(_terms)), s -> "
     "transform(array(filter(sequence(0, size(s) - 1), i -> i = 0 OR s[i - 1] != s[i])), st -> "
     "transform(sequence(0, size(st) - 1), k -> named_struct('term', s[st[k]], 'n', "
     "CAST((CASE WHEN k = size(st) - 1 THEN size(s) ELSE st[k + 1] END) - st[k] AS BIGINT))))[0])[0] END"
 )
 
 
-def term_counts(docs: DataFrame, key: str | list[str], norm_col: str) -> DataFrame:
+def term_counts(docs: DataFrame, key: str | list[str], norm_col: str, vocab: DataFrame | None = None) -> DataFrame:
     """(key..., term, n): occurrences of each distinct term in each document.
 
     Counting happens inside the row, so no term pair is shuffled: the result keeps the
-    partitioning of the documents and later per-document sums reduce map-side."""
+    partitioning of the documents and later per-document sums reduce map-side. With ``vocab``,
+    terms that a vectoriser within the size bound doesn't know are left out before counting, and
+    a document without terms gives one row with a null term and count."""
     keys = [key] if isinstance(key, str) else list(key)
     arrays = docs.select(*keys, document_terms_of(F.col(norm_col)).alias("_terms"))
-    return arrays.select(*keys, F.explode(F.expr(_RUN_LENGTH_SQL)).alias("_tc")) \
+    known = None if vocab is None else known_terms("_terms", vocab)
+    if known is not None:
+        arrays = arrays.withColumn("_terms", known)
+    explode = F.explode if vocab is None else F.explode_outer
+    return arrays.select(*keys, explode(F.expr(_RUN_LENGTH_SQL)).alias("_tc")) \
         .select(*keys, F.col("_tc.term").alias("term"), F.col("_tc.n").alias("n"))
 
 
@@ -97,13 +103,10 @@ def linear_scores(docs: DataFrame, key: str | list[str], norm_col: str, vocab: D
     keys = [key] if isinstance(key, str) else list(key)
     models = model_names(weights)
     table = checked_broadcast(scoring_table(vocab, weights, models), "scoring table")
-    counts = term_counts(docs, keys, norm_col)
-    known = counts.join(table, "term").withColumn("raw", F.col("n") * F.col("idf"))
-    # One row of zeros for each document keeps those without a known term. Grouping, unlike
-    # a join on the keys, treats null key values as equal.
-    columns = ["raw", *[f"coef_{i}" for i in range(len(models))]]
-    none = docs.select(*keys, *[F.lit(0.0).alias(c) for c in columns])
-    per_doc = known.select(*keys, *columns).unionByName(none).groupBy(*keys).agg(
+    # A document without known terms keeps a row of nulls, which sums skip. So all documents
+    # come from one pass over the texts.
+    counts = term_counts(docs, keys, norm_col, vocab)
+    per_doc = counts.join(table, "term", "left").withColumn("raw", F.col("n") * F.col("idf")).groupBy(*keys).agg(
         F.sum(F.col("raw") * F.col("raw")).alias("ss"),
         *[F.sum(F.col("raw") * F.col(f"coef_{i}")).alias(f"dot_{i}") for i in range(len(models))],
     )

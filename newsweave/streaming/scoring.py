@@ -62,13 +62,15 @@ def valid_message_stream(stream: DataFrame) -> DataFrame:
 
 
 def score_batch(batch: DataFrame, lists: WordLists, vocab: DataFrame, weights: DataFrame) -> DataFrame:
-    """Prediction rows of one batch of valid records for every model."""
-    recs = add_normalized(batch.dropDuplicates(RECORD_KEY), {"norm": "clean_text"}, lists)
-    scores = linear_scores(recs, RECORD_KEY, "norm", vocab, weights)
-    j = scores.join(recs.select(*RECORD_KEY, "kafka_ts", "norm", "label"), RECORD_KEY)
-    return j.select(*RECORD_KEY, "kafka_ts", "model", prediction_id().alias("id"),
-                    F.substring("norm", 1, 100).alias("text_short"), "label",
-                    F.col("prediction").cast("double").alias("prediction"))
+    """Prediction rows of one batch of valid records for every model.
+
+    What a row tells of its record is part of the scores' key, so each text is read once. Records
+    without a whole key give no rows."""
+    once = batch.dropna(subset=RECORD_KEY).dropDuplicates(RECORD_KEY)
+    recs = add_normalized(once, {"norm": "clean_text"}, lists).withColumn("text_short", F.substring("norm", 1, 100))
+    scores = linear_scores(recs, [*RECORD_KEY, "kafka_ts", "text_short", "label"], "norm", vocab, weights)
+    return scores.select(*RECORD_KEY, "kafka_ts", "model", prediction_id().alias("id"), "text_short", "label",
+                         F.col("prediction").cast("double").alias("prediction"))
 
 
 def rounded_metrics(metrics: DataFrame, keys: list[str]) -> DataFrame:

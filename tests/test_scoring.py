@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from newsweave.operators.features import linear_scores, tfidf_weights
 from newsweave.operators.models import train_naive_bayes
+from newsweave.operators.normalize import WordLists
 from newsweave.plans import feed_jobs
+from newsweave.streaming.scoring import score_batch
 
 
 def _py_terms(norm):
@@ -82,3 +84,26 @@ def test_null_keys_score_like_any_other(spark):
     weights = spark.createDataFrame([("m", "alpha", 2.0, -1.0), ("m", "beta", 1.0, -1.0)], "model string, term string, coef double, intercept double")
     scores = {r.k: round(r.score, 6) for r in linear_scores(docs, ["k", "subject"], "norm", vocab, weights).collect()}
     assert scores == {1: round(3 / 2 ** 0.5 - 1, 6), 2: round(3 / 2 ** 0.5 - 1, 6), 3: -1.0}
+
+
+def test_documents_without_known_terms_keep_their_row(spark):
+    docs = spark.createDataFrame([(1, ""), (1, ""), (2, None), (None, "aa zz"), (3, "aa aa"), (3, "aa bb")], "k int, norm string")
+    vocab = spark.createDataFrame([("aa", 0, 1.0), ("bb", 1, None)], "term string, term_index int, idf double")
+    weights = spark.createDataFrame([("m", "aa", 2.0, -0.5)], "model string, term string, coef double, intercept double")
+    got = {r.k: round(r.score, 6) for r in linear_scores(docs, "k", "norm", vocab, weights).collect()}
+    assert got == {1: -0.5, 2: -0.5, None: 1.5, 3: round(-0.5 + 6 / 5 ** 0.5, 6)}
+
+
+def test_a_batch_is_read_once_and_scored_by_whole_keys(spark):
+    # Messages made up for the test: one twice, one without a known term, two without a whole key.
+    rows = [("t", 0, 1, "alpha news", 1), ("t", 0, 1, "alpha news", 1), ("t", 0, 2, "nothing known", 0),
+            (None, 0, 3, "alpha news", 1), ("t", None, 4, "alpha news", 1)]
+    batch = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, clean_text string, label int") \
+        .withColumn("kafka_ts", F.lit(None).cast("timestamp"))
+    vocab = spark.createDataFrame([("alpha", 0, 1.0)], "term string, term_index int, idf double")
+    weights = spark.createDataFrame([("m", "alpha", 2.0, -0.5)], "model string, term string, coef double, intercept double")
+    scored = score_batch(batch, WordLists(("the",), ("alpha",), ()), vocab, weights)
+    assert sorted((r.kafka_offset, r.text_short, r.label, r.prediction) for r in scored.collect()) == [
+        (1, "alpha news", 1, 1.0), (2, "nothing known", 0, 0.0)]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("clean_text" in line and "RDD" in line for line in plan.splitlines()) == 1
