@@ -41,7 +41,7 @@ def evaluate_stream_batches(spark: SparkSession, data_dir: str, store: str | Non
     if not store:
         store = job_folder(spark, "evaluations")
         upsert_batch_evaluations(spark, data_dir, store)
-    records = valid_message_stream(spread(table(spark, data_dir, "news_messages"), "kafka_offset"))
+    records = valid_message_stream(spread(table(spark, data_dir, "news_messages"), "kafka_offset")).filter("valid")
     scored = score_batch(records, WordLists.load(spark, data_dir), table(spark, data_dir, "vectorizer_terms"),
                          table(spark, data_dir, "classifier_weights"))
     of_batches = records_of_batches(scored, table(spark, data_dir, "stream_batches"), also=("model",))

hourly_stream_metrics: decode each landed record once

Symptom: With texts scored in one pass, decoding and cleaning messages was half of the work of hourly_stream_metrics: 1,979 CPU seconds per GB in all.
Evidence: Spark moved the filter on valid records below the decoding. The condition then held the JSON parsing and text cleaning several times over, and each record was decoded again for every use.
Fix: The stream computes the valid flag and the function that handles a micro-batch filters on it, so the condition reads a finished column. The batch job that shares this step filters after the call, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 810 s, shuffle 0.80 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 270 -> 202 MB; at 6 GB of input CPU 5173 -> 1875 s, shuffle 4.80 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 271 -> 202 MB; with hot keys, at 1 GB of input CPU 1445 -> 737 s, shuffle 0.80 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 270 -> 202 MB.

@@ -56,9 +56,12 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: in
 
 
 def valid_message_stream(stream: DataFrame) -> DataFrame:
-    """Decode, clean and keep scoreable records; stateless, so it runs per micro-batch."""
-    return clean_records(decode_records(stream)).filter("valid").select(
-        *RECORD_KEY, "kafka_ts", "clean_text", "label")
+    """Decoded and cleaned records, with ``valid`` for the scoreable ones; stateless, so it runs
+    per micro-batch.
+
+    A stream leaves the filter to its batch function: Spark moves a filter below the decoding and
+    then decodes a record again for each column that the condition needs."""
+    return clean_records(decode_records(stream)).select(*RECORD_KEY, "kafka_ts", "clean_text", "label", "valid")
 
 
 def score_batch(batch: DataFrame, lists: WordLists, vocab: DataFrame, weights: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def run_scoring_stream(spark: SparkSession, source: DataFrame, lists: WordLists,
     before = before and before.persist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_predictions(spark, unstored_records(batch, before), stream_id(spark, checkpoint), batch_id, lists, vocab, weights,
+        append_predictions(spark, unstored_records(batch.filter("valid"), before), stream_id(spark, checkpoint), batch_id, lists, vocab, weights,
                            store, evaluations)
 
     return (valid_message_stream(first_time(source)).writeStream.foreachBatch(process)

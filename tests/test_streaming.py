@@ -88,3 +88,15 @@ def test_lost_attempts_and_second_checkpoints_neither_lose_nor_repeat(spark, sma
     run_scoring_stream(spark, read_table_stream(spark, twice, "news_messages", 1), WordLists.load(spark, small_dir), vocab, weights,
                        f"{folder}/store", f"{folder}/evaluations", f"{folder}/second").awaitTermination()
     assert sorted(r.id for r in read_store(spark, f"{folder}/store").collect()) == whole
+
+
+def test_the_stream_decodes_no_record_again_for_a_filter(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="stream-plan-")
+    vocab, weights = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("vectorizer_terms", "classifier_weights"))
+    query = run_scoring_stream(spark, read_table_stream(spark, small_dir, "news_messages"), WordLists.load(spark, small_dir), vocab, weights,
+                               f"{folder}/store", f"{folder}/evaluations", f"{folder}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True).splitlines()
+    assert any("from_json" in line for line in plan)
+    optimized = plan[next(i for i, line in enumerate(plan) if "Optimized" in line):]
+    assert not any("Filter" in line and "from_json" in line for line in optimized)
