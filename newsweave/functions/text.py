preview_scored_messages: match deleted characters directly

Symptom: After decoding and scoring were down to one pass, preview_scored_messages still took 1,387 CPU seconds per GB, most of them in the stage that normalises and scores texts.
Evidence: Timed alone, deleting characters took two thirds of normalising. The pattern was a negated class of the characters that stay, which Java matches slowly.
Fix: The pattern now names the characters that go: the same set, which a test checks for every Unicode code point.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1278 -> 754 s, shuffle 0.80 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 270 -> 202 MB; at 6 GB of input CPU 5208 -> 1787 s, shuffle 4.80 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 271 -> 202 MB; with hot keys, at 1 GB of input CPU 1277 -> 786 s, shuffle 0.80 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 270 -> 202 MB.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # return and the four information separators U+001C to U+001F.
 TOKEN_PATTERN = r"[^\t\n\x0B\f\r\x1C-\x1F ]+"
 # After lower-casing, N keeps ASCII letters, ASCII control characters, space and DEL;
-# it deletes non-ASCII characters, digits and the 32 ASCII punctuation marks.
-MODEL_DROP_PATTERN = r"[^a-z\x00-\x20\x7F]"
+# it deletes non-ASCII characters, digits and the 32 ASCII punctuation marks. The pattern names
+# what goes, as Java takes longer to match the negated class of what stays.
+MODEL_DROP_PATTERN = r"[\x21-\x60\x7B-\x7E\P{ASCII}]"
 # Vectoriser words: maximal runs of two or more of a-z, 0-9 and underscore.
 WORD_PATTERN = r"[a-z0-9_]{2,}"
 # Stream cleaner white space (Java's \s): space, tab, LF, VT, FF, CR.

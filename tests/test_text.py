@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from newsweave.functions.text import clean_stream_text, document_terms_of, word_count
+from newsweave.functions.text import MODEL_DROP_PATTERN, clean_stream_text, document_terms_of, word_count
 from newsweave.operators.normalize import WordLists, normalize
 
 
@@ -28,6 +28,13 @@ def test_normaliser_cases(spark):
                    "ab c d", "vote vote"]
 
 
+def test_characters_that_the_normaliser_deletes(spark):
+    points = spark.range(0x110000).where(~F.col("id").between(0xD800, 0xDFFF))
+    char = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32")
+    kept = points.where(F.regexp_replace(char, MODEL_DROP_PATTERN, "") != "").collect()
+    assert sorted(r.id for r in kept) == [*range(0x21), *range(ord("a"), ord("z") + 1), 0x7F]
+
+
 def test_lemmas(spark):
     lists = _lists(spark)
     got = _apply(spark, ["cities boxes wolves women children glasses news voted"], lambda c: normalize("t", lists))
